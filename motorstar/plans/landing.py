@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from motorstar.plans import datasets, inputs
 from motorstar.presets import COMPLAINT_FIELD_COUNT
-from motorstar.sources import archives, catalog, json_pages
+from motorstar.sources import archives, catalog, delimited, json_pages
 
 COMPLAINTS_KEY = "vehicle_complaints"
 
@@ -80,3 +80,8 @@ def rejected_station_fetches(spark: SparkSession, folder: str) -> DataFrame:
     return json_pages.rejected_fetches(inputs.station_pages(spark, folder),
                                        datasets.station_record_path(spark, folder),
                                        json_pages.STATION_RECORD_SCHEMA)
+
+
+def source_infer_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-column type inference for the fuel economy file, every value taken as text."""
+    return delimited.infer_types(inputs.fuel_economy(spark, folder))

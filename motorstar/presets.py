@@ -99,3 +99,12 @@ FACT_FUEL_STATIONS = FactSpec(
 
 DIMENSIONS = (DIM_VEHICLE, DIM_LOCATION, DIM_FUEL_TYPE)
 FACTS = (FACT_COMPLAINTS, FACT_FUEL_ECONOMY, FACT_FUEL_STATIONS)
+
+# Reader settings the catalog does not carry, by source_key: the field count of
+# the headerless complaint lines and declared column types of the fuel economy
+# file (every other column stays text).
+SOURCE_SETTINGS = {
+    "vehicle_complaints": {"expected_fields": COMPLAINT_FIELD_COUNT},
+    "fuel_economy": {"declared_types": {"id": "bigint"}},
+    "fuel_stations": {"record_schema": "stations"},
+}
