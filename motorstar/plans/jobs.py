@@ -114,16 +114,29 @@ def read_source(spark: SparkSession, spec: SourceSpec, landing: Landing) -> Land
         listing = landing.archives_for(spec)
         if listing is None:
             return Landed(None)
-        n_fields = spec.expected_fields or settings.get("expected_fields")
-        if n_fields is None:
-            raise ValueError(f"source {spec.source_key!r}: the field count of its lines is not declared")
         lines = archives.archive_lines(listing, spec.inner_file, d["encoding"])
+        rejected = archives.rejected_archives(archives.zip_manifest(listing, spec.inner_file))
         names = None
+        n_fields = spec.expected_fields or settings.get("expected_fields")
         if d["has_header"]:
+            # The first non-blank line of each member is its header; the first archive's
+            # header names the columns (one line reaches the driver).
             first = lines.where(F.col("line") != "").groupBy("path").agg(F.min("line_no").alias("_first"))
+            header = (lines.join(first, (lines.path == first.path) & (lines.line_no == first._first), "left_semi")
+                      .orderBy("path").select("line").limit(1).collect())
+            if not header:
+                return Landed(None, rejected)
+            names = header[0]["line"].split(d["delimiter"])
+            n_fields = len(names)
             lines = lines.join(first, "path").where(F.col("line_no") != F.col("_first")).drop("_first")
+        elif n_fields is None:
+            sample = lines.where(F.col("line") != "").orderBy("path", "line_no").select("line").limit(1).collect()
+            if not sample:
+                return Landed(None, rejected)
+            n_fields = len(sample[0]["line"].split(d["delimiter"]))
         rows = archives.parse_lines(lines, d["delimiter"], n_fields, names=names, keep_source=False)
-        rejected = archives.rejected_archives(archives.zip_manifest(listing, spec.inner_file))
+        if listing.limit(1).count() == 0:
+            return Landed(None, rejected)
         return Landed(rows, rejected)
     if reader == "json_records":
         fetches = landing.fetches_for(spec)
