@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from motorstar.plans import datasets, inputs
 from motorstar.presets import COMPLAINT_FIELD_COUNT
-from motorstar.sources import archives, catalog, delimited, json_pages
+from motorstar.session import new_work_dir
+from motorstar.sources import archives, catalog, delimited, fetch, json_pages
 
 COMPLAINTS_KEY = "vehicle_complaints"
 
@@ -85,3 +86,9 @@ def rejected_station_fetches(spark: SparkSession, folder: str) -> DataFrame:
 def source_infer_types(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-column type inference for the fuel economy file, every value taken as text."""
     return delimited.infer_types(inputs.fuel_economy(spark, folder))
+
+
+def source_fetch_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch every supported catalog source's URL in parallel and land the payloads; the manifest."""
+    urls = fetch.catalog_urls(inputs.source_catalog(spark, folder), catalog.READERS)
+    return fetch.land_fetches(urls, f"{new_work_dir(spark, 'fetch')}/fetches")
