@@ -92,3 +92,8 @@ def source_fetch_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Fetch every supported catalog source's URL in parallel and land the payloads; the manifest."""
     urls = fetch.catalog_urls(inputs.source_catalog(spark, folder), catalog.READERS)
     return fetch.land_fetches(urls, f"{new_work_dir(spark, 'fetch')}/fetches")
+
+
+def station_rejected_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    """Unusable station API fetches with their reason (http status, empty or malformed body)."""
+    return rejected_station_fetches(spark, folder)

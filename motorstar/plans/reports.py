@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from motorstar.plans import datasets, star
+from motorstar.plans import star
 
 
 def _model(spark: SparkSession, folder: str) -> tuple[dict, dict]:
-    complaints = datasets.prepared_complaints(spark, folder)
-    fuel = datasets.prepared_fuel_economy(spark, folder)
-    stations = datasets.prepared_stations(spark, folder)
+    complaints, fuel, stations = star.prepared_inputs(spark, folder)
     dims = star.build_dimensions(complaints, fuel, stations)
     return dims, star.build_facts(complaints, fuel, stations, dims)
 

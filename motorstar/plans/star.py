@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from motorstar.operators.modelling import build_dimension, build_fact
 from motorstar.plans import datasets
+from motorstar.session import ensure_checkpoint_dir
 from motorstar.presets import (
     DIM_FUEL_TYPE, DIM_LOCATION, DIM_VEHICLE, FACT_COMPLAINTS, FACT_FUEL_ECONOMY,
     FACT_FUEL_STATIONS,
@@ -30,6 +31,18 @@ def build_facts(complaints: DataFrame, fuel: DataFrame, stations: DataFrame, dim
     }
 
 
+def prepared_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three prepared inputs, each computed once and checkpointed to the shared folder.
+
+    Every input feeds two dimensions and one fact; without this the cleaning
+    (a full-row distinct) would run once per use.
+    """
+    ensure_checkpoint_dir(spark)
+    return (datasets.prepared_complaints(spark, folder).checkpoint(eager=True),
+            datasets.prepared_fuel_economy(spark, folder).checkpoint(eager=True),
+            datasets.prepared_stations(spark, folder).checkpoint(eager=True))
+
+
 def dim_vehicle(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (make, model, model_year) of complaints and fuel economy, numbered."""
     return build_dimension([datasets.prepared_complaints(spark, folder),
@@ -50,20 +63,23 @@ def dim_fuel_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_complaints(spark: SparkSession, folder: str) -> DataFrame:
     """Complaints, injuries and deaths per vehicle, location and component."""
-    complaints = datasets.prepared_complaints(spark, folder)
-    dims = {DIM_VEHICLE.name: dim_vehicle(spark, folder), DIM_LOCATION.name: dim_location(spark, folder)}
+    complaints, fuel, stations = prepared_inputs(spark, folder)
+    dims = {DIM_VEHICLE.name: build_dimension([complaints, fuel], DIM_VEHICLE),
+            DIM_LOCATION.name: build_dimension([complaints, stations], DIM_LOCATION)}
     return build_fact(complaints, dims, FACT_COMPLAINTS)
 
 
 def fact_fuel_economy(spark: SparkSession, folder: str) -> DataFrame:
     """Mean mileage, emissions and fuel cost per vehicle and fuel type."""
-    fuel = datasets.prepared_fuel_economy(spark, folder)
-    dims = {DIM_VEHICLE.name: dim_vehicle(spark, folder), DIM_FUEL_TYPE.name: dim_fuel_type(spark, folder)}
+    complaints, fuel, stations = prepared_inputs(spark, folder)
+    dims = {DIM_VEHICLE.name: build_dimension([complaints, fuel], DIM_VEHICLE),
+            DIM_FUEL_TYPE.name: build_dimension([fuel, stations], DIM_FUEL_TYPE)}
     return build_fact(fuel, dims, FACT_FUEL_ECONOMY)
 
 
 def fact_fuel_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Station count and mean coordinates per location, fuel type and status."""
-    stations = datasets.prepared_stations(spark, folder)
-    dims = {DIM_LOCATION.name: dim_location(spark, folder), DIM_FUEL_TYPE.name: dim_fuel_type(spark, folder)}
+    complaints, fuel, stations = prepared_inputs(spark, folder)
+    dims = {DIM_LOCATION.name: build_dimension([complaints, stations], DIM_LOCATION),
+            DIM_FUEL_TYPE.name: build_dimension([fuel, stations], DIM_FUEL_TYPE)}
     return build_fact(stations, dims, FACT_FUEL_STATIONS)
