@@ -4,16 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from motorstar.operators.cleaning import col
 from motorstar.operators.keys import add_surrogate_key
 from motorstar.specs import DimensionSpec, FactSpec, Measure
 
-# Estimated bytes of a dimension row per column when deciding on a broadcast.
-_TEXT_BYTES = 64
-_DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-
 
 def union_by_name(frames) -> DataFrame:
     frames = list(frames)
@@ -35,58 +30,26 @@ def build_dimension(frames, spec: DimensionSpec, *, partitions: int | None = Non
     return add_surrogate_key(tuples, spec.key, cols, partitions=partitions, unique=True)
 
 
-def _row_bytes(schema: T.StructType) -> int:
-    return sum(_TEXT_BYTES if isinstance(f.dataType, (T.StringType, T.BinaryType)) else 8
-               for f in schema.fields)
-
-
-def broadcast_budget(spark) -> int:
-    """Bytes a dimension may take to be broadcast: the session's own join threshold."""
-    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", str(_DEFAULT_BROADCAST_BYTES))
-    try:
-        value = int(str(raw).lower().rstrip("b"))
-    except ValueError:
-        value = _DEFAULT_BROADCAST_BYTES
-    return max(value, 0)
-
-
-def fits_broadcast(dim: DataFrame, max_bytes: int | None = None) -> bool:
-    """Whether a materialized dimension is small enough to broadcast (counts its rows)."""
-    budget = broadcast_budget(dim.sparkSession) if max_bytes is None else max_bytes
-    if budget <= 0:
-        return False
-    return dim.count() * _row_bytes(dim.schema) <= budget
-
-
-def lookup(left: DataFrame, dim: DataFrame, on, key: str, *, required=None,
-           broadcast: bool | None = None) -> DataFrame:
+def lookup(left: DataFrame, dim: DataFrame, on, key: str, *, required=None) -> DataFrame:
     """Attach ``dim``'s ``key`` to each ``left`` row by a many-to-one left match on ``on``.
 
     Nulls match nulls (``eqNullSafe``); rows without a match keep a null key
     and the row count never changes.  ``required`` names the ``on`` columns a
-    dimension row always has: a left row with a null there cannot match.
-
-    A dimension whose checked size fits the broadcast budget is broadcast.
-    Otherwise rows that cannot match skip the join, so the null keys they
-    share never pile into one shuffle partition, and adaptive execution
-    splits any hot non-null key.
+    dimension row always has: a left row with a null there cannot match.  Such
+    rows share their null keys, so each gets a number that no dimension row has,
+    which spreads them over the join's partitions.  Spark broadcasts the
+    dimension if its size is below the session's threshold.
     """
     on = list(on)
     required = list(on if required is None else required)
-    right = dim.select(col(key), *[col(c).alias(f"_dim_{c}") for c in on])
-    cond = [col(c).eqNullSafe(F.col(f"_dim_{c}")) for c in on]
-    if broadcast is None:
-        broadcast = fits_broadcast(dim)
-    if broadcast:
-        joined = left.join(F.broadcast(right), cond, "left")
-        return joined.drop(*[f"_dim_{c}" for c in on])
     can_match = F.lit(True)
     for c in required:
         can_match = can_match & col(c).isNotNull()
-    matched = left.where(can_match).join(right, cond, "left").drop(*[f"_dim_{c}" for c in on])
-    key_type = dict((f.name, f.dataType) for f in dim.schema.fields)[key]
-    unmatched = left.where(~can_match).withColumn(key, F.lit(None).cast(key_type))
-    return matched.unionByName(unmatched)
+    spread = F.when(can_match, F.lit(0)).otherwise(1 + F.pmod(F.xxhash64(*[col(c) for c in left.columns]), F.lit(4096)))
+    right = dim.select(col(key), F.lit(0).cast("bigint").alias("_dim_spread"), *[col(c).alias(f"_dim_{c}") for c in on])
+    joined = left.withColumn("_spread", spread.cast("bigint"))
+    match = [col(c).eqNullSafe(F.col(f"_dim_{c}")) for c in on] + [F.col("_spread") == F.col("_dim_spread")]
+    return joined.join(right, match, "left").drop("_spread", "_dim_spread", *[f"_dim_{c}" for c in on])
 
 
 def _aggregate(m: Measure):
@@ -107,17 +70,14 @@ def group_keep_nulls(df: DataFrame, keys, measures) -> DataFrame:
     return df.groupBy(*[col(k) for k in keys]).agg(*[_aggregate(m) for m in measures])
 
 
-def build_fact(df: DataFrame, dims: dict, spec: FactSpec, *, partitions: int | None = None,
-               broadcast: dict | None = None) -> DataFrame:
+def build_fact(df: DataFrame, dims: dict, spec: FactSpec, *, partitions: int | None = None) -> DataFrame:
     """Look up each dimension key, aggregate at the grain, number the groups 1..N.
 
     ``dims`` maps a dimension name to its (materialized) DataFrame.  Groups are
     numbered in ascending grain order, nulls last.
     """
-    broadcast = broadcast or {}
     out = df
     for d in spec.dimensions:
-        out = lookup(out, dims[d.name], d.columns, d.key, required=d.required,
-                     broadcast=broadcast.get(d.name))
+        out = lookup(out, dims[d.name], d.columns, d.key, required=d.required)
     grouped = group_keep_nulls(out, spec.grain, spec.measures)
     return add_surrogate_key(grouped, spec.key, spec.grain, partitions=partitions, unique=True)

@@ -20,6 +20,19 @@ def _is_float(data_type) -> bool:
     return isinstance(data_type, (T.FloatType, T.DoubleType))
 
 
+def _digested(df: DataFrame) -> DataFrame:
+    """Binary and long text values as digests, so that grouping whole rows does not move them."""
+    def short(f):
+        c = col(f.name)
+        if isinstance(f.dataType, T.BinaryType):
+            return F.sha2(c, 256).alias(f.name)
+        if isinstance(f.dataType, T.StringType):
+            # A digest with its mark is longer than any text that stays as it is.
+            return F.when(F.length(c) > 64, F.concat(F.lit("#"), F.sha2(c.cast("binary"), 256))).otherwise(c).alias(f.name)
+        return c
+    return df.select(*[short(f) for f in df.schema.fields])
+
+
 def _comparable(df: DataFrame) -> DataFrame:
     """Maps (and anything holding them) as JSON text, so that every column can be grouped."""
     def has_map(dt):
@@ -74,7 +87,7 @@ def shape(df: DataFrame, table_name: str) -> DataFrame:
 
 def duplicates(df: DataFrame, table_name: str) -> DataFrame:
     """table_name, duplicate_rows: copies of a full row beyond its first occurrence."""
-    grouped = _comparable(df).groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    grouped = _digested(_comparable(df)).groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
     return grouped.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows")) \
         .select(F.lit(table_name).alias("table_name"), "duplicate_rows")
 
@@ -82,7 +95,7 @@ def duplicates(df: DataFrame, table_name: str) -> DataFrame:
 def full_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Column inventory plus table rows, columns and duplicates, from one grouping of whole rows."""
     fields = df.schema.fields
-    grouped = _comparable(df).groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    grouped = _digested(_comparable(df)).groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
     aggs = [F.coalesce(F.sum("_copies"), F.lit(0)).alias("_rows"),
             F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("_dups")]
     for i, f in enumerate(fields):

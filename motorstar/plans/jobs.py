@@ -8,10 +8,11 @@ run again.
 
 from __future__ import annotations
 
+import logging
 import traceback
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +33,13 @@ from motorstar.specs import SourceSpec
 STATUS_SCHEMA = "source_key string, output_name string, status string, rows_landed bigint"
 
 
+def belongs_to(address: Column, url: str) -> Column:
+    """Whether an address is ``url`` or continues it with a further path step or parameter."""
+    after = F.substr(address, F.lit(len(url) + 1), F.lit(1))
+    whole = F.lit(url.endswith(("/", "?", "&", "="))) | after.isin("", "/", "?", "&", "#")
+    return address.startswith(url) & whole
+
+
 @dataclass
 class Landing:
     """Where landed data of the catalog's sources is found.
@@ -65,7 +73,7 @@ class Landing:
 
     def archives_for(self, spec: SourceSpec) -> DataFrame | None:
         if self.archives is not None:
-            return self.archives.where(F.col("path").startswith(spec.url))
+            return self.archives.where(belongs_to(F.col("path"), spec.url))
         path = self.file_for(spec)
         if path is None:
             return None
@@ -75,7 +83,7 @@ class Landing:
     def fetches_for(self, spec: SourceSpec) -> DataFrame | None:
         if self.fetches is None:
             return None
-        return self.fetches.where(F.col("request_url").startswith(spec.url))
+        return self.fetches.where(belongs_to(F.col("request_url"), spec.url))
 
 
 @dataclass
@@ -116,25 +124,12 @@ def read_source(spark: SparkSession, spec: SourceSpec, landing: Landing) -> Land
             return Landed(None)
         lines = archives.archive_lines(listing, spec.inner_file, d["encoding"])
         rejected = archives.rejected_archives(archives.zip_manifest(listing, spec.inner_file))
-        names = None
-        n_fields = spec.expected_fields or settings.get("expected_fields")
         if d["has_header"]:
-            # The first non-blank line of each member is its header; the first archive's
-            # header names the columns (one line reaches the driver).
-            first = lines.where(F.col("line") != "").groupBy("path").agg(F.min("line_no").alias("_first"))
-            header = (lines.join(first, (lines.path == first.path) & (lines.line_no == first._first), "left_semi")
-                      .orderBy("path").select("line").limit(1).collect())
-            if not header:
-                return Landed(None, rejected)
-            names = header[0]["line"].split(d["delimiter"])
-            n_fields = len(names)
-            lines = lines.join(first, "path").where(F.col("line_no") != F.col("_first")).drop("_first")
-        elif n_fields is None:
-            sample = lines.where(F.col("line") != "").orderBy("path", "line_no").select("line").limit(1).collect()
-            if not sample:
-                return Landed(None, rejected)
-            n_fields = len(sample[0]["line"].split(d["delimiter"]))
-        rows = archives.parse_lines(lines, d["delimiter"], n_fields, names=names, keep_source=False)
+            return Landed(archives.parse_with_headers(lines, d["delimiter"]), rejected)
+        n_fields = spec.expected_fields or settings.get("expected_fields") or archives.widest(lines, d["delimiter"])
+        if not n_fields:
+            return Landed(None, rejected)
+        rows = archives.parse_lines(lines, d["delimiter"], n_fields, keep_source=False)
         if listing.limit(1).count() == 0:
             return Landed(None, rejected)
         return Landed(rows, rejected)
@@ -291,6 +286,8 @@ def land_complaint_records(records: DataFrame, archive_rows: DataFrame | None =
     return base.unionByName(typed)
 
 
+LOG = logging.getLogger(__name__)
+
 STAGES = ("job_ingest", "job_profile", "job_clean", "job_star_schema", "job_publish")
 
 
@@ -308,11 +305,14 @@ def full_refresh(spark: SparkSession, stage_calls: dict) -> DataFrame:
             continue
         try:
             out = stage_calls[stage]()
+            if stage == "job_ingest" and out is not None and out.where("status = 'failed'").limit(1).count():
+                raise RuntimeError("a source could not be read; the ingest audit holds the error")
             curated = None
             if stage == "job_star_schema" and out is not None:
                 curated = int(out.agg(F.sum("rows")).first()[0] or 0)
             results.append((i, stage, "succeeded", curated))
         except Exception:
+            LOG.exception("refresh stage %s failed", stage)
             failed = True
             results.append((i, stage, "failed", None))
     return spark.createDataFrame(results, "stage_order int, stage string, status string, curated_rows bigint")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from motorstar.plans import datasets, inputs
 from motorstar.presets import COMPLAINT_FIELD_COUNT
 from motorstar.session import new_work_dir
+from motorstar.sinks.layers import Lake
 from motorstar.sources import archives, catalog, delimited, fetch, json_pages
 
 COMPLAINTS_KEY = "vehicle_complaints"
@@ -36,11 +37,19 @@ def complaint_lines(spark: SparkSession, folder: str, max_lines: int | None = No
                                   settings["encoding"], max_lines=max_lines)
 
 
+def landed(spark: SparkSession, name: str, rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Write a raw dataset, and the inputs it had to leave out with their reason; return the rows as stored."""
+    lake = Lake(spark, new_work_dir(spark, "landed"))
+    lake.write(rejected, "quarantine", name)
+    lake.write(rows, "raw", name)
+    return lake.read("raw", name)
+
+
 def source_zip_delimited(spark: SparkSession, folder: str) -> DataFrame:
     """Every kept line of every readable archive's data member, 20 positional text fields."""
     settings = complaint_settings(spark, folder)
-    lines = complaint_lines(spark, folder)
-    return archives.parse_lines(lines, settings["delimiter"], COMPLAINT_FIELD_COUNT)
+    rows = archives.parse_lines(complaint_lines(spark, folder), settings["delimiter"], COMPLAINT_FIELD_COUNT)
+    return landed(spark, "vehicle_complaints", rows, archives.rejected_archives(source_zip_manifest(spark, folder)))
 
 
 def ingest_complaint_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +83,7 @@ def json_flatten(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_station_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The raw station dataset: records of each page's newest usable fetch, flattened."""
-    return datasets.raw_stations(spark, folder)
+    return landed(spark, "fuel_stations", datasets.raw_stations(spark, folder), rejected_station_fetches(spark, folder))
 
 
 def rejected_station_fetches(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,7 +63,7 @@ def job_publish(spark: SparkSession, folder: str) -> DataFrame:
 def profile_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog fields of each source beside the rows ingested and the rows left after cleaning."""
     archive_rows = landing.ingest_complaint_archives(spark, folder)
-    stations = datasets.raw_stations(spark, folder)
+    stations = landing.ingest_station_pages(spark, folder)
     fuel = inputs.fuel_economy(spark, folder)
     counts = [
         ("vehicle_complaints", archive_rows, clean(archive_rows, CLEAN_RULES["complaints"])),

@@ -8,15 +8,9 @@ from pyspark.sql import functions as F
 from motorstar.plans import star
 
 
-def _model(spark: SparkSession, folder: str) -> tuple[dict, dict]:
-    complaints, fuel, stations = star.prepared_inputs(spark, folder)
-    dims = star.build_dimensions(complaints, fuel, stations)
-    return dims, star.build_facts(complaints, fuel, stations, dims)
-
-
-def complaints_by_make_year(spark: SparkSession, folder: str, model=None) -> DataFrame:
-    dims, facts = model or _model(spark, folder)
-    return by_make_year(facts["fact_complaints"], dims["dim_vehicle"])
+def complaints_by_make_year(spark: SparkSession, folder: str) -> DataFrame:
+    tables = star.curated(spark, folder, "fact_complaints", "dim_vehicle")
+    return by_make_year(tables["fact_complaints"], tables["dim_vehicle"])
 
 
 def by_make_year(fact: DataFrame, dim_vehicle: DataFrame) -> DataFrame:
@@ -29,9 +23,9 @@ def by_make_year(fact: DataFrame, dim_vehicle: DataFrame) -> DataFrame:
         F.countDistinct("model").cast("bigint").alias("models"))
 
 
-def complaints_by_state(spark: SparkSession, folder: str, model=None) -> DataFrame:
-    dims, facts = model or _model(spark, folder)
-    return by_state(facts["fact_complaints"], dims["dim_location"])
+def complaints_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    tables = star.curated(spark, folder, "fact_complaints", "dim_location")
+    return by_state(tables["fact_complaints"], tables["dim_location"])
 
 
 def by_state(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
@@ -44,9 +38,9 @@ def by_state(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
         F.countDistinct("city").cast("bigint").alias("cities"))
 
 
-def top_components_per_make(spark: SparkSession, folder: str, model=None, k: int = 3) -> DataFrame:
-    dims, facts = model or _model(spark, folder)
-    return top_components(facts["fact_complaints"], dims["dim_vehicle"], k)
+def top_components_per_make(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    tables = star.curated(spark, folder, "fact_complaints", "dim_vehicle")
+    return top_components(tables["fact_complaints"], tables["dim_vehicle"], k)
 
 
 def top_components(fact: DataFrame, dim_vehicle: DataFrame, k: int = 3) -> DataFrame:
@@ -64,10 +58,10 @@ def top_components(fact: DataFrame, dim_vehicle: DataFrame, k: int = 3) -> DataF
     return ranked.where(F.col("rank") <= k).select("make", "rank", "component", "complaints")
 
 
-def stations_by_state_fuel(spark: SparkSession, folder: str, model=None) -> DataFrame:
-    dims, facts = model or _model(spark, folder)
-    return stations_by_state_and_fuel(facts["fact_fuel_stations"], dims["dim_location"],
-                                      dims["dim_fuel_type"])
+def stations_by_state_fuel(spark: SparkSession, folder: str) -> DataFrame:
+    tables = star.curated(spark, folder, "fact_fuel_stations", "dim_location", "dim_fuel_type")
+    return stations_by_state_and_fuel(tables["fact_fuel_stations"], tables["dim_location"],
+                                      tables["dim_fuel_type"])
 
 
 def stations_by_state_and_fuel(fact: DataFrame, dim_location: DataFrame, dim_fuel: DataFrame) -> DataFrame:
@@ -80,10 +74,10 @@ def stations_by_state_and_fuel(fact: DataFrame, dim_location: DataFrame, dim_fue
         .cast("bigint").alias("open_stations"))
 
 
-def complaints_vs_stations_by_state(spark: SparkSession, folder: str, model=None) -> DataFrame:
-    dims, facts = model or _model(spark, folder)
-    return complaints_beside_stations(facts["fact_complaints"], facts["fact_fuel_stations"],
-                                      dims["dim_location"])
+def complaints_vs_stations_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    tables = star.curated(spark, folder, "fact_complaints", "fact_fuel_stations", "dim_location")
+    return complaints_beside_stations(tables["fact_complaints"], tables["fact_fuel_stations"],
+                                      tables["dim_location"])
 
 
 def complaints_beside_stations(complaints: DataFrame, stations: DataFrame, dim_location: DataFrame) -> DataFrame:
@@ -106,10 +100,10 @@ def complaints_beside_stations(complaints: DataFrame, stations: DataFrame, dim_l
         F.when(F.col("stations") != 0, F.col("complaints") / F.col("stations")).alias("complaints_per_station"))
 
 
-def vehicle_complaints_and_economy(spark: SparkSession, folder: str, model=None) -> DataFrame:
-    dims, facts = model or _model(spark, folder)
-    return economy_beside_complaints(facts["fact_fuel_economy"], facts["fact_complaints"],
-                                     dims["dim_vehicle"], dims["dim_fuel_type"])
+def vehicle_complaints_and_economy(spark: SparkSession, folder: str) -> DataFrame:
+    tables = star.curated(spark, folder, "fact_fuel_economy", "fact_complaints", "dim_vehicle", "dim_fuel_type")
+    return economy_beside_complaints(tables["fact_fuel_economy"], tables["fact_complaints"],
+                                     tables["dim_vehicle"], tables["dim_fuel_type"])
 
 
 def economy_beside_complaints(economy: DataFrame, complaints: DataFrame, dim_vehicle: DataFrame,

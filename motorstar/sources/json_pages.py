@@ -49,7 +49,8 @@ STATION_NUMERIC_FIELDS = ("latitude", "longitude")
 
 def _doc_schema(record_path: str | None, record_schema: T.StructType) -> T.StructType:
     if record_path:
-        fields = [T.StructField(record_path, T.ArrayType(record_schema))]
+        # Records stay text here, so that an odd field in one does not spoil the page.
+        fields = [T.StructField(record_path, T.ArrayType(T.StringType()))]
     else:
         fields = list(record_schema.fields)
     return T.StructType(fields + [T.StructField(_CORRUPT, T.StringType())])
@@ -97,7 +98,8 @@ def explode_records(parsed: DataFrame, record_path: str | None, record_schema: T
     """One row per element of each usable page's record list, with its 0-based position."""
     if record_path:
         exploded = parsed.select("request_url", "fetched_at",
-                                 F.posexplode(F.col(f"_doc.{record_path}")).alias("position", "_rec"))
+                                 F.posexplode(F.col(f"_doc.{record_path}")).alias("position", "_text"))
+        exploded = exploded.withColumn("_rec", F.from_json("_text", record_schema))
     else:
         exploded = parsed.select("request_url", "fetched_at", F.lit(0).alias("position"),
                                  F.col("_doc").alias("_rec"))
