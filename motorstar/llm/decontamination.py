@@ -26,10 +26,10 @@ CONSISTENCY = 0.8
 #: A window with fewer words that are no placeholders counts only with equal words.
 LEAST_LITERALS = 2
 #: Size of the filter of benchmark windows that all tasks get, as a power of two bits.
-FILTER_BITS = 20
+FILTER_BITS = 24
 REMEMBERED_WORDS = 1_000_000
 
-WORD = re.compile(r"\d+(?:[.,:/]\d+)*|[^\W\d_]+")
+WORD = re.compile(r"[^\W_]+")
 UNITS = frozenset("mm cm m km inch inches foot feet yard yards mile miles mg g kg ounce ounces pound pounds ton tons "
                   "ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days "
                   "week weeks month months year years dollar dollars euro euros cent cents percent degrees".split())
@@ -44,23 +44,23 @@ class Vocabulary(dict):
 
     def __init__(self):
         super().__init__()
-        self.codes = np.empty((REMEMBERED_WORDS, 3), np.uint64)
+        self.codes = np.empty((3, REMEMBERED_WORDS), np.uint64)
 
     def __missing__(self, word: str) -> int:
         lower = word.lower()
         plain = "<number>" if word[0].isdigit() else "<unit>" if lower in UNITS else lower
         named = "<name>" if word[0].isupper() else plain
         at = self[word] = len(self)
-        self.codes[at] = [xxhash.xxh3_64_intdigest(x) >> 1 << 1 | (x[0] == "<") for x in (plain, named, lower)]
+        self.codes[:, at] = [xxhash.xxh3_64_intdigest(x) >> 1 << 1 | (x[0] == "<") for x in (plain, named, lower)]
         return at
 
     def of(self, found: list[str]) -> np.ndarray:
         """The codes of a text's words, one row for each kind of code."""
-        if len(self) + len(found) > len(self.codes):
+        if len(self) + len(found) > self.codes.shape[1]:
             self.clear()
-            if len(found) > len(self.codes):
-                self.codes = np.empty((len(found), 3), np.uint64)
-        return self.codes[np.fromiter(map(self.__getitem__, found), np.int64, len(found))].T
+            if len(found) > self.codes.shape[1]:
+                self.codes = np.empty((3, len(found)), np.uint64)
+        return self.codes[:, np.fromiter(map(self.__getitem__, found), np.int64, len(found))]
 
 
 def window_hashes(found: list[str], known: Vocabulary) -> np.ndarray:
@@ -69,13 +69,13 @@ def window_hashes(found: list[str], known: Vocabulary) -> np.ndarray:
     if n < 1:
         return np.empty((2, 0), np.uint64)
     codes = known.of(found)
-    hashes, slots = np.zeros((3, n), np.uint64), np.zeros((3, n), np.uint64)
+    marks = (codes[:2] & np.uint64(1)).astype(np.uint8)
+    hashes, slots = np.zeros((3, n), np.uint64), np.zeros((2, n), np.uint8)
     for k in range(WINDOW_WORDS):
-        part = codes[:, k:k + n]
-        hashes = (hashes ^ part) * np.uint64(0x9E3779B97F4A7C15)
-        hashes ^= hashes >> np.uint64(29)
-        slots += part & np.uint64(1)
-    return np.where(slots[:2] <= WINDOW_WORDS - LEAST_LITERALS, hashes[:2], hashes[2])
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + codes[:, k:k + n]
+        slots += marks[:, k:k + n]
+    hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+    return np.where(slots <= WINDOW_WORDS - LEAST_LITERALS, hashes[:2], hashes[2])
 
 
 def windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
@@ -84,15 +84,18 @@ def windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
     ``wanted``, a table of fixed size by leading hash bits, leaves out windows that
     the other side certainly lacks.
     """
+    bits = None if wanted is None else np.packbits(wanted)
+
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = Vocabulary()
+        passed = None if bits is None else np.unpackbits(bits).view(bool)
         for batch in batches:
             rows = []
             for source, text in zip(batch["source"], batch["text"], strict=True):
                 found = WORD.findall(text)
                 for reading, hashes in enumerate(window_hashes(found, known)):
-                    at = np.arange(len(hashes)) if wanted is None else np.flatnonzero(
-                        wanted[hashes >> np.uint64(64 - FILTER_BITS)])
+                    at = np.arange(len(hashes)) if passed is None else np.flatnonzero(
+                        passed[hashes >> np.uint64(64 - FILTER_BITS)])
                     distinct, first = np.unique(hashes[at], return_index=True)
                     rows += [(source, reading, h, found[i:i + WINDOW_WORDS], len(distinct))
                              for h, i in zip(distinct.view(np.int64).tolist(), at[first].tolist(), strict=True)]
