@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -48,11 +49,28 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of words that follow a space.
+
+        Many words go into one text, a line break after each, which costs far less
+        than a text for each. That needs words without blanks of their own.
+        """
+        single = [x for x in words if x and not re.search(r"\s", x)]
+        others = [x for x in words if not x or re.search(r"\s", x)]
+        self.known.update(zip(others, self._encode([f" {x}" for x in others]), strict=True))
+        for at in range(0, len(single), 1000):
+            some = single[at:at + 1000]
+            ids = np.frombuffer(self._encode(["".join(f" {x}\n" for x in some)])[0], np.uint32)
+            ends = np.flatnonzero(ids == self.line_break).tolist()
+            data, starts = ids.tobytes(), [0, *(e + 1 for e in ends[:-1])]
+            self.known.update(zip(some, (data[a * WIDTH:b * WIDTH] for a, b in zip(starts, ends, strict=True)), strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit integers."""
         parts = [re.split(r"(?<=\S) (?=\S)", x) if re.search(r"\s\s", x) else x.split(" ") for x in texts]
@@ -61,8 +79,7 @@ class WordTokenizer:
             wanted.update(islice(words, 1, None))
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = list(wanted - self.known.keys())
-        self.known.update(zip(new, self._encode([f" {x}" for x in new]), strict=True))
+        self._learn(list(wanted - self.known.keys()))
         starts = self._encode([words[0] for words in parts])
         return [start + b"".join(map(self.known.__getitem__, islice(words, 1, None)))
                 for start, words in zip(starts, parts, strict=True)]
