@@ -73,7 +73,3 @@ def union_sources(frames, columns) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct()
-
-
-def lit_null(type_name: str):
-    return F.lit(None).cast(type_name)

@@ -48,12 +48,21 @@ class Landing:
     of API fetches (request_url, fetched_at, http_status, body); a source takes
     the rows whose path or URL starts with its catalog url.  Without them,
     archives are listed with the ``binaryFile`` reader.  ``url_map`` rewrites
-    url prefixes to the storage that holds the landed files.
+    url prefixes to the storage that holds the landed files.  ``fetched`` holds
+    payloads as ``fetch_urls`` returns them; a source that was fetched is read
+    from its own payloads (XML files are always read from storage).
     """
     spark: SparkSession
     archives: DataFrame | None = None
     fetches: DataFrame | None = None
     url_map: dict = field(default_factory=dict)
+    fetched: DataFrame | None = None
+
+    def payloads_for(self, spec: SourceSpec) -> DataFrame | None:
+        if self.fetched is None:
+            return None
+        own = self.fetched.where(F.col("source_key") == spec.source_key)
+        return None if own.isEmpty() else own.withColumn("path", F.col("request_url"))
 
     def resolve(self, url: str) -> str:
         for prefix, target in self.url_map.items():
@@ -72,6 +81,9 @@ class Landing:
         return path if self._exists(path) else None
 
     def archives_for(self, spec: SourceSpec) -> DataFrame | None:
+        payloads = self.payloads_for(spec)
+        if payloads is not None:
+            return payloads.select("path", "content")
         if self.archives is not None:
             return self.archives.where(belongs_to(F.col("path"), spec.url))
         path = self.file_for(spec)
@@ -81,6 +93,10 @@ class Landing:
                 .load(path).select("path", "content"))
 
     def fetches_for(self, spec: SourceSpec) -> DataFrame | None:
+        payloads = self.payloads_for(spec)
+        if payloads is not None:
+            return payloads.select("request_url", F.col("fetched_at").cast("timestamp_ntz"), "http_status",
+                                   F.col("content").cast("string").alias("body"))
         if self.fetches is None:
             return None
         return self.fetches.where(belongs_to(F.col("request_url"), spec.url))
@@ -100,21 +116,38 @@ def record_schema(spec: SourceSpec) -> T.StructType | None:
     return spec.schema
 
 
+def parsed_rows(lines: DataFrame, delimiter: str, has_header: bool, n_fields: int | None) -> DataFrame | None:
+    """Lines or records as columns, named by their headers or by position; None without any."""
+    if has_header:
+        return archives.parse_with_headers(lines, delimiter)
+    n_fields = n_fields or archives.widest(lines, delimiter)
+    return archives.parse_lines(lines, delimiter, n_fields, keep_source=False) if n_fields else None
+
+
 def read_source(spark: SparkSession, spec: SourceSpec, landing: Landing) -> Landed:
     """Read one catalog source from the landing area with the reader its type selects."""
     reader = catalog.reader_for(spec)
     settings = SOURCE_SETTINGS.get(spec.source_key, {})
     d = catalog.dialect(spec)
+    n_fields = spec.expected_fields or settings.get("expected_fields")
     if reader == "delimited":
-        path = landing.file_for(spec)
-        if path is None:
+        payloads = landing.payloads_for(spec)
+        path = landing.file_for(spec) if payloads is None else None
+        if payloads is not None:
+            records = archives.archive_records(payloads, None, d["delimiter"], d["encoding"], zipped=False)
+            raw = parsed_rows(records, d["delimiter"], d["has_header"], n_fields)
+        elif path is not None:
+            raw = delimited.read_delimited(spark, path, delimiter=d["delimiter"], has_header=d["has_header"],
+                                           encoding=d["encoding"], n_fields=n_fields)
+        else:
+            raw = None
+        if raw is None:
             return Landed(None)
-        raw = delimited.read_delimited(spark, path, delimiter=d["delimiter"], has_header=d["has_header"],
-                                       encoding=d["encoding"], n_fields=spec.expected_fields
-                                       or settings.get("expected_fields"))
         raw = delimited.null_tokens(raw)
         declared = settings.get("declared_types", {})
-        if declared:
+        if not declared:
+            raw = delimited.typed(raw)
+        else:
             raw = raw.select(*[(F.col(f"`{c}`").try_cast(declared[c]) if c in declared else F.col(f"`{c}`"))
                                .alias(c) for c in raw.columns])
         return Landed(raw)
@@ -122,24 +155,21 @@ def read_source(spark: SparkSession, spec: SourceSpec, landing: Landing) -> Land
         listing = landing.archives_for(spec)
         if listing is None:
             return Landed(None)
-        lines = archives.archive_lines(listing, spec.inner_file, d["encoding"])
+        if spec.type == "zip_csv":
+            lines = archives.archive_records(listing, spec.inner_file, d["delimiter"], d["encoding"])
+        else:
+            lines = archives.archive_lines(listing, spec.inner_file, d["encoding"])
         rejected = archives.rejected_archives(archives.zip_manifest(listing, spec.inner_file))
-        if d["has_header"]:
-            return Landed(archives.parse_with_headers(lines, d["delimiter"]), rejected)
-        n_fields = spec.expected_fields or settings.get("expected_fields") or archives.widest(lines, d["delimiter"])
-        if not n_fields:
+        if listing.isEmpty():
             return Landed(None, rejected)
-        rows = archives.parse_lines(lines, d["delimiter"], n_fields, keep_source=False)
-        if listing.limit(1).count() == 0:
-            return Landed(None, rejected)
-        return Landed(rows, rejected)
+        return Landed(parsed_rows(lines, d["delimiter"], d["has_header"], n_fields), rejected)
     if reader == "json_records":
         fetches = landing.fetches_for(spec)
         if fetches is None:
             return Landed(None)
-        schema = record_schema(spec)
+        schema = record_schema(spec) or json_pages.infer_record_schema(fetches, spec.json_record_path)
         if schema is None:
-            raise ValueError(f"source {spec.source_key!r}: no record schema declared")
+            return Landed(None, json_pages.rejected_fetches(fetches, spec.json_record_path, T.StructType([])))
         numeric = json_pages.STATION_NUMERIC_FIELDS if schema is json_pages.STATION_RECORD_SCHEMA else ()
         records = json_pages.extract_records(fetches, spec.json_record_path, schema, latest_only=True,
                                              numeric_fields=numeric)

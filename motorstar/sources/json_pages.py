@@ -8,6 +8,8 @@ are parsed by ``from_json`` inside the JVM; a page is never split.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,6 +75,24 @@ def parse_fetches(fetches: DataFrame, record_path: str | None,
     return parsed.withColumn("reason", reason).withColumn("usable", F.col("reason").isNull())
 
 
+# JSON types as the planner reports them, and the column types that hold them.
+_COLUMN_TYPES = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING", "DECIMAL": "DOUBLE"}
+
+
+def infer_record_schema(fetches: DataFrame, record_path: str | None) -> T.StructType | None:
+    """The schema that fits all records of the usable fetches; None without records.
+
+    A field with values of different kinds is text.
+    """
+    parsed = parse_fetches(fetches, record_path, T.StructType([])).where(F.col("usable"))
+    text = F.explode(F.col(f"_doc.{record_path}")) if record_path else F.col("body")
+    records = parsed.select(text.alias("_text"))
+    found = records.agg(F.schema_of_variant_agg(F.try_parse_json("_text"))).first()[0]
+    found = re.sub(r"(^|: |ARRAY<)(OBJECT<>|OBJECT|VARIANT|VOID|DECIMAL)(\(\d+, ?\d+\))?",
+                   lambda m: m[1] + _COLUMN_TYPES.get(m[2], "STRING"), found or "")
+    return T.DataType.fromDDL(found) if found.startswith("STRUCT<") else None
+
+
 def rejected_fetches(fetches: DataFrame, record_path: str | None,
                      record_schema: T.StructType) -> DataFrame:
     """Fetches that cannot be used, with the reason: request_url, fetched_at, http_status, reason."""

@@ -52,6 +52,10 @@ def test_csv_round_trip_keeps_text(spark, scratch):
     df = spark.createDataFrame(values, "id bigint, a string, b string, c string, d string")
     path = csv_export.export_csv(df, os.path.join(scratch, "out"))
     csv_export.export_csv(df, path)
+    text = "\n".join(r[0] for r in spark.read.option("wholetext", "true").text(path).collect())
+    assert '1," pad ","a,""b""","line\nbreak","\tt "' in text and '2,,"",é,x' in text
+    empty = csv_export.export_csv(df.limit(0), os.path.join(scratch, "empty"))
+    assert [r[0] for r in spark.read.text(empty).collect()] == ["id,a,b,c,d"]
     back = csv_export.read_csv_export(spark, path, "id string, a string, b string, c string, d string")
     got = sorted(tuple(r) for r in back.collect())
     assert got == [("1", " pad ", 'a,"b"', "line\nbreak", "\tt "), ("2", None, None, "é", "x")]

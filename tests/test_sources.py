@@ -131,3 +131,26 @@ def test_catalog_resolution(spark):
     assert catalog.canonical_encoding("latin-1") == "ISO-8859-1"
     assert catalog.dialect(SourceSpec("k", "csv", "u", "o")) == {"delimiter": ",", "has_header": True,
                                                                "encoding": "UTF-8"}
+
+
+def test_quoted_fields_in_archives_survive(spark):
+    text = b'id,name\n1,"Smith, J"\n\n2,"two\nlines"\n3,x,too long\n4\n'
+    records = archives.archive_records(_listing(spark, [("q.zip", _zip([("q.csv", text)])), ("bad.zip", b"x")]), None)
+    rows = archives.parse_with_headers(records, ",")
+    assert sorted((tuple(r) for r in rows.collect())) == [("1", "Smith, J"), ("2", "two\nlines"), ("4", None)]
+
+
+def test_wide_files_can_be_joined(spark, scratch):
+    path = os.path.join(scratch, "wide.csv")
+    with open(path, "w") as fh:
+        fh.write("\n".join(",".join(f"{p}{i}" for i in range(80)) for p in ("c", "v", "w")))
+    df = delimited.read_delimited(spark, path)
+    assert df.join(df.select("c0", F.col("c1").alias("other")), "c0").count() == 2
+
+
+def test_headerless_width_comes_from_the_widest_line(spark, scratch):
+    path = os.path.join(scratch, "plain.csv")
+    with open(path, "w") as fh:
+        fh.write('1,"a,b"\n1,2,3\n')
+    got = [tuple(r) for r in delimited.read_delimited(spark, path, has_header=False).collect()]
+    assert got == [("1", "a,b", None), ("1", "2", "3")]

@@ -1,11 +1,12 @@
 """Incremental landing survives a stop between arrivals: nothing lost, nothing repeated."""
 
+import json
 import os
 from datetime import datetime
 
 from pyspark.sql import types as T
 
-from motorstar.streaming import complaints
+from motorstar.streaming import complaints, stations
 
 SCHEMA = T.StructType([T.StructField("record_id", T.LongType()), T.StructField("v", T.StringType()),
                        T.StructField("landed_at", T.TimestampNTZType())])
@@ -30,3 +31,19 @@ def test_each_record_lands_once_across_restarts(spark, scratch):
     assert sorted(tuple(r) for r in again.collect()) == [(1, "a", w1), (2, "b", w1), (3, "c", w2), (4, "d", w3)]
     rerun = complaints.ingest_complaint_files(spark, f"{landing}/*", table, ckpt, SCHEMA)
     assert rerun.count() == 4
+
+
+def test_empty_refetch_removes_a_pages_records(spark, scratch):
+    # Made-up API pages: the first page is empty when fetched again, the second fails.
+    def land(name, fetches):
+        spark.createDataFrame(fetches, stations.FETCH_SCHEMA).coalesce(1).write.parquet(f"{scratch}/pages/{name}")
+
+    def ids():
+        out = stations.upsert_station_pages(spark, f"{scratch}/pages/*", f"{scratch}/stations", f"{scratch}/progress")
+        return sorted(r["id"] for r in out.collect())
+
+    page = [json.dumps({"fuel_stations": [{"id": i}]}) for i in (1, 2)]
+    land("first", [("u1", datetime(2024, 1, 1), 200, page[0]), ("u2", datetime(2024, 1, 1), 200, page[1])])
+    assert ids() == [1, 2]
+    land("second", [("u1", datetime(2024, 1, 2), 200, '{"fuel_stations": []}'), ("u2", datetime(2024, 1, 2), 500, "")])
+    assert ids() == [2]
