@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from motorstar.functions import is_nested, to_json_text
+from motorstar.functions import to_json_text
 from motorstar.operators.cleaning import col
 
 

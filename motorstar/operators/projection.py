@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from motorstar.functions import fill_zero, normalize_key, to_number
 from motorstar.operators.cleaning import col
