@@ -100,17 +100,17 @@ def rejected_fetches(fetches: DataFrame, record_path: str | None,
     return parsed.where(~F.col("usable")).select("request_url", "fetched_at", "http_status", "reason")
 
 
-def latest_usable(fetches: DataFrame, record_path: str | None,
-                  record_schema: T.StructType) -> DataFrame:
-    """For each request_url, only its usable fetch with the greatest fetched_at.
+def latest_usable(fetches: DataFrame, record_path: str | None, record_schema: T.StructType,
+                  newest_by=("fetched_at",)) -> DataFrame:
+    """For each request_url, only its usable fetch that is greatest by the columns ``newest_by``.
 
-    The newest time per URL is found by an aggregation (map-side partial, so a
-    URL fetched very often is no hot spot) and joined back on (url, time).
+    The newest fetch per URL is found by an aggregation (map-side partial, so a
+    URL fetched very often is no hot spot) and joined back.
     """
     parsed = parse_fetches(fetches, record_path, record_schema).where(F.col("usable"))
-    newest = parsed.groupBy("request_url").agg(F.max("fetched_at").alias("_newest"))
-    return (parsed.join(newest, (parsed.request_url == newest.request_url)
-                        & (parsed.fetched_at == newest._newest), "left_semi"))
+    newest = parsed.groupBy("request_url").agg(F.max(F.struct(*newest_by)).alias("_newest"))
+    same_fetch = [parsed[c] == newest["_newest"][c] for c in newest_by]
+    return parsed.join(newest, [parsed.request_url == newest.request_url, *same_fetch], "left_semi")
 
 
 def explode_records(parsed: DataFrame, record_path: str | None, record_schema: T.StructType,
