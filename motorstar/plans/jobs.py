@@ -27,7 +27,7 @@ from motorstar.presets import (
 )
 from motorstar.sinks import csv_export, tables
 from motorstar.sinks.layers import Lake
-from motorstar.sources import archives, catalog, delimited, json_pages, xml
+from motorstar.sources import archives, catalog, delimited, fetch, json_pages, xml
 from motorstar.specs import SourceSpec
 
 STATUS_SCHEMA = "source_key string, output_name string, status string, rows_landed bigint"
@@ -217,6 +217,32 @@ def ingest(spark: SparkSession, catalog_df: DataFrame, landing: Landing, lake: L
     return spark.read.parquet(f"{lake.root}/audit/ingest").select(*[c.split()[0] for c in STATUS_SCHEMA.split(", ")])
 
 
+def fetch_and_ingest(spark: SparkSession, catalog_df: DataFrame, addresses: DataFrame, lake: Lake) -> DataFrame:
+    """Fetch all addresses (source_key, url, timeout_s), then load the raw layer from the payloads alone.
+
+    Returns one row per catalog entry: source_key, status ('landed', 'failed' or
+    'unsupported'), how many addresses it has, how many answered, and rows_landed.
+    A source of which no address answered keeps its earlier raw dataset. Payloads
+    stay under ``<root>/fetched``, and failed addresses go to the quarantine layer.
+    """
+    supported = F.col("type").isin(*catalog.READERS)
+    payloads = f"{lake.root}/fetched"
+    manifest = fetch.land_fetches(addresses.join(catalog_df.where(supported), "source_key", "left_semi"), payloads)
+    lake.write(manifest.where("status = 'failed'").select("source_key", "request_url", F.col("error").alias("reason")),
+               "quarantine", "addresses")
+    counts = manifest.groupBy("source_key").agg(
+        F.count("*").alias("addresses"), F.count_if(F.col("status") == "fetched").alias("fetched"))
+    answered = catalog_df.join(counts.where("fetched > 0"), "source_key", "left_semi")
+    fetched = spark.read.parquet(payloads).where("error IS NULL")
+    loaded = ingest(spark, answered, Landing(spark, fetched=fetched), lake).select(
+        "source_key", F.col("status").alias("_loaded"), "rows_landed")
+    failed = (F.coalesce("fetched", F.lit(0)) == 0) | F.col("_loaded").eqNullSafe("failed")
+    status = F.when(~supported, "unsupported").when(failed, "failed").otherwise("landed")
+    return catalog_df.join(counts, "source_key", "left").join(loaded, "source_key", "left").select(
+        "source_key", status.alias("status"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("addresses", "fetched")],
+        "rows_landed")
+
+
 def profile(spark: SparkSession, lake: Lake, layer: str = "raw") -> DataFrame:
     """Profile every dataset of a layer into one stored report (empty layer: no rows)."""
     names = lake.datasets(layer)

@@ -57,6 +57,15 @@ def ingest_complaint_archives(spark: SparkSession, folder: str) -> DataFrame:
     return source_zip_delimited(spark, folder).drop("path", "line_no")
 
 
+def land_zipped_csv(spark: SparkSession, name: str, listing: DataFrame, delimiter: str = ",",
+                    encoding: str = "UTF-8") -> DataFrame:
+    """Land ZIP archives (path, content) of CSV files with headers as one raw dataset, columns matched by name."""
+    rows = archives.parse_with_headers(archives.archive_records(listing, None, delimiter, encoding), delimiter)
+    if rows is None:
+        raise ValueError(f"no archive of {name} holds a header")
+    return landed(spark, name, rows, archives.rejected_archives(archives.zip_manifest(listing, None)))
+
+
 def source_skip_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     settings = complaint_settings(spark, folder)
     return archives.skip_counts(complaint_lines(spark, folder), settings["delimiter"],

@@ -38,7 +38,6 @@ def _fetch_batches(batches):
 
     import pandas as pd
     for pdf in batches:
-        out = []
         for key, url, timeout in zip(pdf["source_key"], pdf["url"], pdf["timeout_s"]):
             fetched = datetime.datetime.now(datetime.timezone.utc)
             status, content, error = None, None, None
@@ -50,9 +49,9 @@ def _fetch_batches(batches):
                 status, error = exc.code, f"http status {exc.code}"
             except Exception as exc:
                 error = f"{type(exc).__name__}: {exc}"
-            out.append((key, url, fetched, status, content, error))
-        yield pd.DataFrame(out, columns=["source_key", "request_url", "fetched_at", "http_status", "content",
-                                         "error"]).astype({"http_status": "Int32"})
+            # One payload at a time, so that a task never holds many of them.
+            yield pd.DataFrame([(key, url, fetched, status, content, error)], columns=FETCH_SCHEMA.names).astype(
+                {"http_status": "Int32"})
 
 
 def fetch_urls(urls: DataFrame) -> DataFrame:

@@ -48,3 +48,19 @@ def test_refresh_stops_at_a_broken_source(spark, scratch):
     got = [r["status"] for r in jobs.full_refresh(spark, stages).orderBy("stage_order").collect()]
     assert got == ["failed", "not_run", "not_run", "not_run", "not_run"]
     assert spark.read.parquet(f"{lake.root}/audit/ingest").first()["error"] and not lake.datasets("raw")
+
+
+def test_fetch_and_ingest_keeps_what_a_dead_address_had(spark, scratch):
+    # Made-up sources: one of two addresses answers, then none; the third type cannot be read.
+    with open(f"{scratch}/a.csv", "w") as fh:
+        fh.write("k\n1\n2\n")
+    entries = spark.createDataFrame([("a", "csv", "", "a", True, None, None), ("b", "xlsx", "", "b", True, None, None)], CATALOG)
+    addresses = lambda *names: spark.createDataFrame(
+        [(key, f"file://{scratch}/{name}", 5) for key in ("a", "b") for name in names], "source_key string, url string, timeout_s int")
+    lake = Lake(spark, f"{scratch}/lake")
+    run = lambda *names: sorted(map(tuple, jobs.fetch_and_ingest(spark, entries, addresses(*names), lake).collect()))
+    for _ in range(2):
+        assert run("a.csv", "gone.csv") == [("a", "landed", 2, 1, 2), ("b", "unsupported", 0, 0, None)]
+    assert run("gone.csv") == [("a", "failed", 1, 0, None), ("b", "unsupported", 0, 0, None)]
+    assert lake.read("raw", "a").count() == 2
+    assert spark.read.parquet(lake.path("quarantine", "addresses")).first()["reason"]
