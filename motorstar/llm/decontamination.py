@@ -4,7 +4,9 @@ Words become template tokens: numbers and units turn into typed placeholders, an
 in a second reading capitalised words, too, as possible names. Windows of five
 tokens are joined with those of the benchmark by hash. A document holds an item if
 it has at least four fifths of the item's windows and fills the placeholders
-consistently, one value of the document for each value of the item.
+consistently, one value of the document for each value of the item. A window that
+stands in several places counts with the words of all of them, so that similar
+sentences elsewhere in the document do not hide an item.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ WORD = re.compile(r"[^\W_]+")
 UNITS = frozenset("mm cm m km inch inches foot feet yard yards mile miles mg g kg ounce ounces pound pounds ton tons "
                   "ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days "
                   "week weeks month months year years dollar dollars euro euros cent cents percent degrees".split())
-WINDOWS = "source long, reading int, hash long, words array<string>, n_windows int"
+WINDOWS = "source long, reading int, hash long, places array<array<string>>, n_windows int"
 
 
 class Vocabulary(dict):
@@ -79,7 +81,7 @@ def window_hashes(found: list[str], known: Vocabulary) -> np.ndarray:
 
 
 def windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
-    """The distinct windows of each (source, text), each with the words of its first place.
+    """The distinct windows of each (source, text), each with the different words of all its places.
 
     ``wanted``, a table of fixed size by leading hash bits, leaves out windows that
     the other side certainly lacks.
@@ -96,10 +98,11 @@ def windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
                 for reading, hashes in enumerate(window_hashes(found, known)):
                     at = np.arange(len(hashes)) if passed is None else np.flatnonzero(
                         passed[hashes >> np.uint64(64 - FILTER_BITS)])
-                    distinct, first = np.unique(hashes[at], return_index=True)
-                    rows += [(source, reading, h, found[i:i + WINDOW_WORDS], len(distinct))
-                             for h, i in zip(distinct.view(np.int64).tolist(), at[first].tolist(), strict=True)]
-            yield pd.DataFrame(rows, columns=["source", "reading", "hash", "words", "n_windows"])
+                    places: dict[int, dict[tuple[str, ...], None]] = {}
+                    for h, i in zip(hashes[at].view(np.int64).tolist(), at.tolist(), strict=True):
+                        places.setdefault(h, {})[tuple(found[i:i + WINDOW_WORDS])] = None
+                    rows += [(source, reading, h, list(x), len(places)) for h, x in places.items()]
+            yield pd.DataFrame(rows, columns=["source", "reading", "hash", "places", "n_windows"])
 
     return texts.mapInPandas(emit, WINDOWS)
 
@@ -122,22 +125,27 @@ def leaks(docs: DataFrame, items: DataFrame, key: str = "key", text: str = "text
     wanted[leading["bit"].to_numpy(np.int64)] = True
 
     found = windows(docs.select(F.col(key).alias("source"), text_or_empty(text).alias("text")), wanted)
-    pairs = (found.select(F.col("source").alias("key"), "reading", "hash", F.col("words").alias("fillings"))
+    pairs = (found.select(F.col("source").alias("key"), "reading", "hash", F.col("places").alias("fillings"))
              .join(benchmark, ["reading", "hash"])
              .groupBy("key", "source", "reading", "hash")
              .agg(F.first("n_windows").alias("n_windows"),
-                  F.first(F.arrays_zip("words", "fillings")).alias("filled")))
+                  F.first(F.struct("places", "fillings")).alias("window")))
     held = stored(pairs.groupBy("key", "source", "reading")
                   .agg((F.count("*") / F.first("n_windows")).alias("containment"),
-                       F.flatten(F.collect_list("filled")).alias("filled"))
+                       F.collect_list("window").alias("windows"))
                   .where(F.col("containment") >= CONTAINMENT), "leaks")
     pair = ["key", "source", "reading"]
-    placeholder = F.rlike("f.words", F.lit(r"^[\d\p{Lu}]")) | F.lower("f.words").isin(*UNITS)
-    fillings = (held.select(*pair, F.explode("filled").alias("f")).where(placeholder)
-                .groupBy(*pair, F.lower("f.words").alias("value"), F.lower("f.fillings").alias("filling")).count()
-                .groupBy(*pair, "value").agg(F.max("count").alias("usual"), F.sum("count").alias("all"))
+    placeholder = F.rlike("value", F.lit(r"^[\d\p{Lu}]")) | F.lower("value").isin(*UNITS)
+    slots = (held.select(*pair, F.explode("windows").alias("window"))
+             .select(*pair, "window.fillings", F.explode("window.places").alias("place"))
+             .select(*pair, "fillings", F.posexplode("place").alias("at", "value")).where(placeholder))
+    choices = F.array_distinct(F.transform("fillings", lambda x: F.lower(F.get(x, F.col("at")))))
+    fillings = (slots.select(*pair, F.lower("value").alias("value"), F.posexplode(choices).alias("choice", "filling"))
+                .groupBy(*pair, "value", "filling")
+                .agg(F.count("*").alias("count"), F.count_if(F.col("choice") == 0).alias("slots"))
+                .groupBy(*pair, "value").agg(F.max("count").alias("usual"), F.sum("slots").alias("all"))
                 .groupBy(*pair).agg((F.sum("usual") / F.sum("all")).alias("consistency")))
-    return (held.drop("filled").join(fillings, pair, "left")
+    return (held.drop("windows").join(fillings, pair, "left")
             .withColumn("consistency", F.coalesce("consistency", F.lit(1.0))).where(F.col("consistency") >= CONSISTENCY)
             .join(items.select("source", "item"), "source")
             .groupBy("key", F.col("item").alias(item))

@@ -36,3 +36,13 @@ def test_placeholders_must_be_filled_consistently(spark):
     mixed = " ".join(next(names) if w == "Tom" else w for w in item.split())
     docs = spark.createDataFrame([(1, item.replace("Tom", "Kim"), "", ""), (2, mixed, "", "")], DOCS)
     assert [r.key for r in decontamination.leaks(docs, items).collect()] == [1]
+
+
+def test_similar_sentences_elsewhere_do_not_hide_an_item(spark):
+    item = "The last boat leaves the old harbour at 7 every morning and the first boat comes back at 7 every evening"
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    similar = "The last boat leaves the old harbour at 9 every evening. The first boat comes back at 5 every evening."
+    docs = spark.createDataFrame([(1, f"{similar} {item}", "", ""), (2, f"{item} {similar}", "", ""),
+                                  (3, f"{similar} {item.replace('7', '8')}", "", "")], DOCS)
+    found = {r.key: r.consistency for r in decontamination.leaks(docs, items).collect()}
+    assert found == {1: 1.0, 2: 1.0, 3: 1.0}
