@@ -1,8 +1,9 @@
 """Benchmark items in documents, also with other numbers, units or names filled in.
 
 Words become template tokens: numbers and units turn into typed placeholders, and
-in a second reading capitalised words, too, as possible names. Windows of five
-tokens are joined with those of the benchmark by hash. A document holds an item if
+in a second reading capitalised words, too, as possible names. A number with its
+decimal and grouping marks is one token, and so is a run of capitalised words in
+the second reading. Windows of five tokens are joined with those of the benchmark by hash. A document holds an item if
 it has at least four fifths of the item's windows and fills the placeholders
 consistently, one value of the document for each value of the item. A window that
 stands in several places counts with the words of all of them, so that similar
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -31,18 +33,24 @@ LEAST_LITERALS = 2
 FILTER_BITS = 24
 REMEMBERED_WORDS = 1_000_000
 
-WORD = re.compile(r"[^\W_]+")
+#: Words, and numbers with marks such as 2.50, 1,200 or 1'200.
+WORD = re.compile(r"\d[^\W_]*(?:[.,]\d[^\W_]*|['\u2019\xa0\u2009\u202f]\d{3}(?![^\W_]))*|[^\W_]+")
 UNITS = frozenset("mm cm m km inch inches foot feet yard yards mile miles mg g kg ounce ounces pound pounds ton tons "
                   "ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days "
                   "week weeks month months year years dollar dollars euro euros cent cents percent degrees".split())
 WINDOWS = "source long, reading int, hash long, places array<array<string>>, n_windows int"
 
 
-class Vocabulary(dict):
-    """Numbers words and keeps three codes of each: as a template token without and with names, and as it is.
+def code(token: str) -> int:
+    """The hash of a token; its lowest bit marks a placeholder."""
+    return xxhash.xxh3_64_intdigest(token) >> 1 << 1 | (token[0] == "<")
+
+
+NAME = np.uint64(code("<name>"))
 
-    The lowest bit of a code marks a placeholder.
-    """
+
+class Vocabulary(dict):
+    """Numbers words and keeps three codes of each: as a template token without and with names, and as it is."""
 
     def __init__(self):
         super().__init__()
@@ -53,7 +61,7 @@ class Vocabulary(dict):
         plain = "<number>" if word[0].isdigit() else "<unit>" if lower in UNITS else lower
         named = "<name>" if word[0].isupper() else plain
         at = self[word] = len(self)
-        self.codes[:, at] = [xxhash.xxh3_64_intdigest(x) >> 1 << 1 | (x[0] == "<") for x in (plain, named, lower)]
+        self.codes[:, at] = [code(x) for x in (plain, named, lower)]
         return at
 
     def of(self, found: list[str]) -> np.ndarray:
@@ -65,19 +73,32 @@ class Vocabulary(dict):
         return self.codes[:, np.fromiter(map(self.__getitem__, found), np.int64, len(found))]
 
 
-def window_hashes(found: list[str], known: Vocabulary) -> np.ndarray:
-    """Hashes of all windows, one row for the reading without names and one for that with names."""
-    n = len(found) - WINDOW_WORDS + 1
+def window_hashes(template: np.ndarray, exact: np.ndarray) -> np.ndarray:
+    """Hashes of all windows over tokens with a template code and one of their exact words."""
+    n = len(template) - WINDOW_WORDS + 1
     if n < 1:
-        return np.empty((2, 0), np.uint64)
-    codes = known.of(found)
-    marks = (codes[:2] & np.uint64(1)).astype(np.uint8)
-    hashes, slots = np.zeros((3, n), np.uint64), np.zeros((2, n), np.uint8)
+        return np.empty(0, np.uint64)
+    codes = np.stack([template, exact])
+    marks = (template & np.uint64(1)).astype(np.uint8)
+    hashes, slots = np.zeros((2, n), np.uint64), np.zeros(n, np.uint8)
     for k in range(WINDOW_WORDS):
         hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + codes[:, k:k + n]
-        slots += marks[:, k:k + n]
+        slots += marks[k:k + n]
     hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
-    return np.where(slots <= WINDOW_WORDS - LEAST_LITERALS, hashes[:2], hashes[2])
+    return np.where(slots <= WINDOW_WORDS - LEAST_LITERALS, hashes[0], hashes[1])
+
+
+def readings(found: list[str], known: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The window hashes without and with names, each with the places where tokens start and the last one ends."""
+    plain, named, exact = known.of(found)
+    yield window_hashes(plain, exact), np.arange(len(found) + 1)
+    names = named == NAME
+    starts = np.flatnonzero(np.concatenate([[True], ~(names[1:] & names[:-1])])) if found else np.arange(0)
+    ends = np.append(starts, len(found))
+    if len(starts) < len(found):
+        within = (np.arange(len(found)) - np.repeat(starts, np.diff(ends))).astype(np.uint64)
+        exact = np.add.reduceat(exact * (within * np.uint64(2) + np.uint64(1)), starts)
+    yield window_hashes(named[starts], exact), ends
 
 
 def windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
@@ -95,12 +116,13 @@ def windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
             rows = []
             for source, text in zip(batch["source"], batch["text"], strict=True):
                 found = WORD.findall(text)
-                for reading, hashes in enumerate(window_hashes(found, known)):
+                for reading, (hashes, bounds) in enumerate(readings(found, known)):
                     at = np.arange(len(hashes)) if passed is None else np.flatnonzero(
                         passed[hashes >> np.uint64(64 - FILTER_BITS)])
                     places: dict[int, dict[tuple[str, ...], None]] = {}
                     for h, i in zip(hashes[at].view(np.int64).tolist(), at.tolist(), strict=True):
-                        places.setdefault(h, {})[tuple(found[i:i + WINDOW_WORDS])] = None
+                        ends = bounds[i:i + WINDOW_WORDS + 1].tolist()
+                        places.setdefault(h, {})[tuple(" ".join(found[a:b]) for a, b in pairwise(ends))] = None
                     rows += [(source, reading, h, list(x), len(places)) for h, x in places.items()]
             yield pd.DataFrame(rows, columns=["source", "reading", "hash", "places", "n_windows"])
 

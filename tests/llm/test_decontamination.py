@@ -46,3 +46,14 @@ def test_similar_sentences_elsewhere_do_not_hide_an_item(spark):
                                   (3, f"{similar} {item.replace('7', '8')}", "", "")], DOCS)
     found = {r.key: r.consistency for r in decontamination.leaks(docs, items).collect()}
     assert found == {1: 1.0, 2: 1.0, 3: 1.0}
+
+
+def test_a_number_or_a_name_may_change_its_length(spark):
+    prices = ("A shop sells red pens for 3 dollars each and blue pens for 8 dollars each so how much do two red pens "
+              "and one blue pen cost together")
+    names = "When Ann came home from school she found that Ann had left the key inside and so Ann waited on the stairs"
+    items = spark.createDataFrame([(1, prices), (2, names)], "item_id long, text string")
+    texts = [prices.replace("3", "2.50").replace("8", "1,207.25"), names.replace("Ann", "Mary Lou Smith")]
+    docs = spark.createDataFrame([(k, t, "", "") for k, t in enumerate(texts, 1)], DOCS)
+    found = {(r.key, r.item_id): (r.containment, r.consistency) for r in decontamination.leaks(docs, items).collect()}
+    assert found == {(1, 1): (1.0, 1.0), (2, 2): (1.0, 1.0)}
