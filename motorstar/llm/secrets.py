@@ -3,7 +3,8 @@
 Fixed patterns find labelled values, access keys and long hexadecimal runs. A
 lexer also reads ``name = value``, ``name: value`` and similar syntax into pairs of
 a name and its literals. A name that was given a literal stands for it later on, so
-``x = "..."`` followed by ``password = x`` counts against the first line. Each
+``x = "..."`` followed by ``password = x`` counts against the first line. Type
+annotations are skipped, and all names of ``x = y = "..."`` get the literal. Each
 literal is scored by the most telling name it reaches.
 """
 
@@ -31,8 +32,17 @@ NAME_WEIGHTS = {"password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "
 LEAST_SCORE = 0.7
 
 NAME = r"[A-Za-z_][\w.-]*+"
-TERM = rf""""[^"\n]*+"|'[^'\n]*+'|[^\s"',;(){{}}\[\]+]++"""
-PAIR = re.compile(rf"""(?<![\w.-])({NAME})["'\]]*+[ \t]*+(?::=|=>|[:=])[ \t]*+((?:{TERM})(?:[ \t]*+\+[ \t]*+(?:{TERM}))*+)""")
+PREFIX = r"(?:(?:u8|[bBrRfFuUL@$]{1,2}+)#*+)?+"
+TERM = rf"""{PREFIX}(?:"[^"\n]*+"|'[^'\n]*+')|[^\s"',;(){{}}\[\]+]++"""
+#: A further name or a type between the first name and the value, such as ``y =`` or ``Optional[str] =``.
+TYPE = r"(?:&(?:'\w++[ \t]++)?+(?:mut[ \t]++)?+)?+[A-Za-z_][\w.-]*+(?:\[[^\]\n]{0,200}+\]++|<[^>\n]{0,200}+>++)?+[?!]?+"
+LINK = rf"""{TYPE}(?:[ \t]*+\|[ \t]*+{TYPE})*+(?:[ \t]++=[ \t]++|=[ \t]*+(?={PREFIX}["']))"""
+PAIR = re.compile(rf"""(?<![\w.-])({NAME}["'\]]*+(?:[ \t]++string(?=[ \t]*+=))?+[ \t]*+(?::=|=>|[:=])[ \t]*+(?:{LINK})*)"""
+                  rf"""((?:{TERM})(?:[ \t]*+\+[ \t]*+(?:{TERM}))*+)""")
+NAMES = re.compile(NAME)
+#: Words of type annotations, in lower case; they name no value and are none.
+TYPES = frozenset("str string bytes bytearray text char varchar object any optional union final classvar const static mut "
+                  "none null undefined list dict secretstr".split())
 TERMS = re.compile(TERM)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 PLACEHOLDER = re.compile(r"(?i)[<$%{]|x{4}|\*{3}|example|changeme|placeholder|your[_-]|^(?:null|none|true|false)$")
@@ -55,26 +65,30 @@ def named_literals(text: str) -> list[tuple[int, int]]:
     constants: dict[str, list[tuple[int, int]]] = {}
     found = set()
     for pair in PAIR.finditer(text):
-        name, places = pair[1], []
+        names = [x for x in NAMES.findall(pair[1]) if x.lower() not in TYPES]
+        places = []
         for term in TERMS.finditer(text, pair.start(2), pair.end(2)):
             start, end = term.span()
-            if text[start] in "\"'":
-                places.append((start + 1, end - 1))
+            if text[end - 1] in "\"'":
+                places.append((text.index(text[end - 1], start) + 1, end - 1))
             else:
                 places += constants.get(term[0]) or [(start, end)]
-        constants[name] = places[:64]
-        weight = name_score(name)
+        constants.update(dict.fromkeys(names, places[:64]))
+        weight = max(map(name_score, names), default=0)
         if weight:
             found.update((s, e) for s, e in places if weight * literal_score(text[s:e]) >= LEAST_SCORE)
     return sorted(found)
 
 
 def secret_spans(text: str) -> list[tuple[str, int, int, int]]:
-    """All (kind, start, end, start of the secret value), by start and then kind."""
+    """All (kind, start, end, start of the secret value), by start and then kind.
+
+    A type after a name, as in ``password: string``, is no secret: its value is empty.
+    """
     spans = [("access", *m.span(), m.start()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span(), m.start()) for m in HEX.finditer(text)]
     if "=" in text or ":" in text:
-        spans += [("assign", *m.span(), m.start(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+        spans += [("assign", *m.span(), m.end() if m[2].lower() in TYPES else m.start(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
         spans += [("named", s, e, s) for s, e in named_literals(text)]
     return sorted(spans, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
@@ -92,7 +106,7 @@ def _redacted(texts: pd.Series) -> pd.Series:
 def redact(text: str, mask: str = "[SECRET]") -> str:
     """Replace every secret value; what stands around it, such as its name, stays."""
     parts, at = [], 0
-    for start, end in sorted((v, e) for _, _, e, v in secret_spans(text)):
+    for start, end in sorted((v, e) for _, _, e, v in secret_spans(text) if v < e):
         if start >= at:
             parts += [text[at:start], mask]
         at = max(at, end)

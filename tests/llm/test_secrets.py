@@ -33,6 +33,18 @@ def test_literals_are_judged_by_the_names_they_reach():
     assert [text[s:e] for s, e in secrets.named_literals(text)] == ["ab12CD34ef", "gh56IJ78kl"]
 
 
+def test_types_prefixes_and_chains_lead_to_the_literal():
+    value = "Zx81kQp0rT"
+    for line in ['password: str = "%s"', 'password: string = "%s"', "let password: &'static str = \"%s\";", 'password: str | None = "%s"',
+                 'password: Optional[str]="%s"', 'val password: String? = "%s"', 'var password string = "%s"',
+                 'password = b"%s"', "password = r'%s'", 'password = f"%s"', 'password = @"%s"', 'password = rb"%s"',
+                 'db_password = other = "%s"', 'other = db_password = "%s"', 'a = db_password = b = "%s"', 'Note: password = "%s"']:
+        assert secrets.redact(line % value) == line % "[SECRET]", line
+    assert secrets.named_literals(f'colour: str = "{value}"\ndef login(password: str): pass') == []
+    assert secrets.redact(f"db_password = {value}==") == "db_password = [SECRET]"
+    assert secrets.redact(f"db_password: ab:{value}=\nx = 1") == "db_password: [SECRET]\nx = 1"
+
+
 def test_redaction_keeps_the_rest():
     assert secrets.redact('é token = "abcdef123" end') == 'é token = "[SECRET]" end'
     assert secrets.redact("nothing here: ok") == "nothing here: ok"
