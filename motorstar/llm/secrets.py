@@ -61,22 +61,35 @@ def literal_score(value: str) -> float:
 
 
 def named_literals(text: str) -> list[tuple[int, int]]:
-    """Places of literals that reach a sensitive name, directly or through other names."""
-    constants: dict[str, list[tuple[int, int]]] = {}
-    found = set()
+    """Places of literals that reach a sensitive name, directly or through other names.
+
+    Each value keeps its own literals and links to the earlier values it uses. Going
+    back from the last value, the weight of a name passes over every link once.
+    """
+    latest: dict[str, int] = {}
+    values: list[tuple[list[tuple[int, int]], list[int]]] = []
+    weights: list[float] = []
     for pair in PAIR.finditer(text):
         names = [x for x in NAMES.findall(pair[1]) if x.lower() not in TYPES]
-        places = []
+        places, links = [], []
         for term in TERMS.finditer(text, pair.start(2), pair.end(2)):
             start, end = term.span()
             if text[end - 1] in "\"'":
                 places.append((text.index(text[end - 1], start) + 1, end - 1))
+            elif term[0] in latest:
+                links.append(latest[term[0]])
             else:
-                places += constants.get(term[0]) or [(start, end)]
-        constants.update(dict.fromkeys(names, places[:64]))
-        weight = max(map(name_score, names), default=0)
-        if weight:
-            found.update((s, e) for s, e in places if weight * literal_score(text[s:e]) >= LEAST_SCORE)
+                places.append((start, end))
+        latest.update(dict.fromkeys(names, len(values)))
+        values.append((places, links))
+        weights.append(max(map(name_score, names), default=0))
+    found = set()
+    for i in range(len(values) - 1, -1, -1):
+        if weights[i]:
+            places, links = values[i]
+            found.update((s, e) for s, e in places if weights[i] * literal_score(text[s:e]) >= LEAST_SCORE)
+            for k in links:
+                weights[k] = max(weights[k], weights[i])
     return sorted(found)
 
 

@@ -45,6 +45,12 @@ def test_types_prefixes_and_chains_lead_to_the_literal():
     assert secrets.redact(f"db_password: ab:{value}=\nx = 1") == "db_password: [SECRET]\nx = 1"
 
 
+def test_a_value_may_be_built_from_any_number_of_pieces():
+    pieces = [f"Zx81kQp0{i:05}" for i in range(20000)]
+    text = 'k = ""\n' + "".join(f'k = k + "{x}"\n' for x in pieces) + "password = k\nk = 'Other12345'"
+    assert [text[s:e] for s, e in secrets.named_literals(text)] == pieces
+
+
 def test_redaction_keeps_the_rest():
     assert secrets.redact('é token = "abcdef123" end') == 'é token = "[SECRET]" end'
     assert secrets.redact("nothing here: ok") == "nothing here: ok"
