@@ -18,11 +18,24 @@ from motorstar.llm.common import table
 #: (verdict, host and path); a rule covers its host, all subdomains and all paths that start with its path.
 SITE_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
-#: (verdict, pattern); ``*`` stands for any text and ``^`` for a character that is no letter or digit, or an end.
+#: Words that mark a junk site in its host name; in a path they may be the topic of an ordinary page.
+HOST_WORDS = {
+    "betting": "bets betting bookmaker bookmakers sportsbook sportsbetting gambling gamble jackpot roulette blackjack "
+               "baccarat slots bingo lottery casinos",
+    "pharmacy": "pharmacy drugstore pills meds cialis levitra sildenafil tadalafil xanax valium tramadol ambien "
+                "phentermine",
+    "ads and tracking": "ads adserv adservice adservices adsystem adsense adnetwork adclick adtech advert adverts "
+                        "advertising banner banners popup popups popunder tracking clicktrack "
+                        "telemetry affiliate affiliates",
+}
+
+#: (verdict, pattern); ``*`` stands for any text, ``^`` for a character that is no letter or digit, or an end, and
+#: ``||`` at the start for any part of the host, so that the next word must stand in it.
 PATTERN_RULES = [
     ("block", "^spam^"), ("block", "^casino^"), ("block", "^poker^"), ("block", "^porn^"), ("block", "^xxx^"),
     ("block", "^viagra^"), ("block", "^adserver^"), ("block", "^doubleclick^"), ("block", "^torrent^*^download^"),
     ("block", "^wp-login^php^"), ("block", "^click^*^redirect^"), ("block", "^malware^"), ("block", "^phishing^"),
+    *[("block", f"||^{word}^") for words in HOST_WORDS.values() for word in words.split()],
 ]
 WORD = "[a-z0-9]+"
 RULES = "rule string, verdict string, weight int, pattern string, words array<string>"
@@ -40,7 +53,7 @@ def site_rule(verdict: str, rule: str) -> tuple:
 def pattern_rule(verdict: str, rule: str) -> tuple:
     """A rule over any part of a URL; site rules come before it, and longer patterns before shorter ones."""
     parts = {"*": ".*", "^": "(?:[^A-Za-z0-9]|^|$)"}
-    pattern = "".join(parts.get(c) or re.escape(c) for c in rule)
+    pattern = "^[^ ]*" * rule.startswith("||") + "".join(parts.get(c) or re.escape(c) for c in rule.removeprefix("||"))
     return (rule, verdict, len(rule), f"(?i){pattern}",
             re.findall(rf"(?<=[^a-z0-9*]){WORD}(?=[^a-z0-9*])", rule.lower()))
 

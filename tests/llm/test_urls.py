@@ -45,3 +45,13 @@ def test_the_index_finds_what_running_all_rules_finds(spark):
 def test_a_rule_without_a_whole_word_is_still_tried(spark):
     pages = spark.createDataFrame([(1, "http://a.org/prefix-banners", "", "", "")], SCHEMA)
     assert urls.filtered(pages, sites=[], patterns=[("block", "anner")]).first().verdict == "block"
+
+
+def test_junk_sites_are_told_by_their_host(spark):
+    junk = ["best-betting.example.org", "gambling.example.org", "my-pharmacy.example.org", "pills24.pills", "ads.example.org",
+            "tracking.example.org:80", "BANNERS.example.org"]
+    fine = ["example.org", "threads.example.org", "alphabets.example.org"]
+    links = [f"http://{h}/a" for h in junk] + [f"http://{h}/history/of/pharmacy/and/gambling" for h in fine]
+    pages = spark.createDataFrame([(i, u, "", "", "") for i, u in enumerate(links)], SCHEMA)
+    found = [r.verdict for r in urls.filtered(pages).orderBy("page_id").collect()]
+    assert found == ["block"] * len(junk) + ["allow"] * len(fine)
