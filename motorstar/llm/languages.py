@@ -2,7 +2,7 @@
 
 Both steps use linear support vector machines, one for each pair of classes, over
 the frequencies of three-byte sequences of letters. The machines are trained on a
-bounded sample of labelled texts.
+bounded sample of the different labelled texts.
 """
 
 from __future__ import annotations
@@ -78,13 +78,14 @@ def trained(labelled: DataFrame, text: str = "text", language: str = "lang",
     """Train the family judge and a judge for each family; None without labelled texts."""
     labelled = labelled.select(text_or_empty(text).alias("text"), F.col(language).alias("language")).where(
         F.col("language").isNotNull() & F.rlike(F.col("text"), F.lit(r"\p{L}")))
-    counts = {r.language: r["count"] for r in labelled.groupBy("language").count().collect()}
+    different = labelled.select("language", F.xxhash64("text").alias("hash")).distinct()
+    counts = {r.language: r["count"] for r in different.groupBy("language").count().collect()}
     if not counts:
         return None
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, texts_per_language / n))])
     family = F.create_map(*[F.lit(x) for k in counts for x in (k, FAMILY_OF.get(k, k))])
-    sample = stored(labelled.where(place <= share[F.col("language")]).select(
+    sample = stored(labelled.where(place <= share[F.col("language")]).distinct().select(
         "language", family[F.col("language")].alias("family"), _profiles("text").alias("profile")), "languages")
     rows = sample.select("language", "family", array_to_vector("profile").alias("features"))
     present = sorted({r.language for r in sample.select("language").distinct().collect()})

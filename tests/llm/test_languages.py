@@ -33,3 +33,11 @@ def test_one_language_or_none(spark):
     none = languages.trained(one.limit(0))
     assert none is None and languages.identified(one, none).first().lang_pred == "und"
     assert languages.identified(one.limit(0), none).count() == 0
+
+
+def test_copies_of_a_text_do_not_crowd_out_the_others(spark, monkeypatch):
+    samples, stored = [], languages.stored
+    monkeypatch.setattr(languages, "stored", lambda *a: samples.append(stored(*a)) or samples[-1])
+    texts = ["much copied"] * 5000 + [f"text {'abcdefghij'[i // 10]}{'abcdefghij'[i % 10]}" for i in range(100)]
+    languages.trained(spark.createDataFrame([(i, t, "en", "") for i, t in enumerate(texts)], SCHEMA), texts_per_language=101)
+    assert samples[0].count() == 101
