@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,3 +50,27 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 def id_remainder(column: str, modulus: int) -> Column:
     """CRC-32 of an id's decimal text, modulo ``modulus``; null for a null id."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % modulus
+
+
+def numbered_words(texts: list[bytes], mark: bytes = b"") -> tuple[np.ndarray, list[bytes], np.ndarray]:
+    """Number the words of all texts: the numbers in a row, the distinct words, and the words of each text.
+
+    Blanks separate words. The character ``mark``, if given, is always a word of its own.
+    """
+    text = np.frombuffer(b" ".join([*texts, b""]).translate(_ONE_BLANK), np.uint8)
+    solid = text != ord(" ")
+    first = solid.copy()
+    first[1:] &= ~solid[:-1]
+    if mark:
+        alone = text == ord(mark)
+        first |= alone
+        first[1:] |= alone[:-1] & solid[1:]
+    places = np.flatnonzero(first)
+    starts = np.append(np.flatnonzero(first[solid]), np.count_nonzero(solid)).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(places), [None, pa.py_buffer(starts), pa.py_buffer(text[solid])])
+    numbers = words.dictionary_encode()
+    ends = np.searchsorted(places, np.cumsum([len(x) + 1 for x in texts]))
+    return numbers.indices.to_numpy().astype(np.int64), numbers.dictionary.to_pylist(), np.diff(ends, prepend=0)
+
+
+_ONE_BLANK = bytes.maketrans(BLANKS.encode(), b" " * len(BLANKS))

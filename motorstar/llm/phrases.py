@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from motorstar.llm.common import stored, table, text_or_empty
+from motorstar.llm.common import numbered_words, stored, table, text_or_empty
 
 LEAST_COUNT = 30
 MOST_WORDS = 4
@@ -41,23 +40,18 @@ TO_BREAKS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"ab
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], np.ndarray, list[bytes], np.ndarray]]:
     """Texts in parts of bounded size: languages, where each one's words start, distinct words and the words' numbers.
 
-    Number 0 is a break. Texts are ordered by language, and a single very long text is a part of its own.
+    Number 0 is a break, with which every part begins. Texts are ordered by language, and a single very long text is a part of its own.
     """
     for batch in batches:
         batch = batch.sort_by("lang")
         ends = np.cumsum(batch.column("text").to_pandas().str.len().to_numpy(np.int64)) // CHUNK_CHARS
         for part in np.unique(ends):
             rows = batch.slice(*(lambda at: (at[0], len(at)))(np.flatnonzero(ends == part)))
-            known, flow, langs, starts = {BREAK: 0}, [], [], []
-            for lang, text in zip(rows.column("lang").to_pylist(), rows.column("text").to_pylist(), strict=True):
-                if not langs or langs[-1] != lang:
-                    langs.append(lang)
-                    starts.append(len(flow))
-                words = text.encode("utf-8", "surrogatepass").translate(TO_BREAKS).replace(BREAK, b" . ").split()
-                known.update(zip([w for w in dict.fromkeys(words) if w not in known], count(len(known))))
-                flow.extend(map(known.__getitem__, words))
-                flow.append(0)
-            yield langs, np.array(starts), list(known), np.array(flow, np.int64)
+            langs = rows.column("lang").to_pylist()
+            texts = [x.encode("utf-8", "surrogatepass").translate(TO_BREAKS) + BREAK for x in rows.column("text").to_pylist()]
+            flow, words, sizes = numbered_words([BREAK, *texts], BREAK)
+            first = [i for i, lang in enumerate(langs) if not i or langs[i - 1] != lang]
+            yield [langs[i] for i in first], np.cumsum(sizes)[first], words, flow
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:

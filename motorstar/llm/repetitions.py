@@ -11,14 +11,13 @@ overlap are parts of one run and are merged.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorstar.llm.common import text_or_empty
+from motorstar.llm.common import numbered_words, text_or_empty
 
 #: A run has at least so many words and so many periods.
 LEAST_WORDS = 24
@@ -132,30 +131,31 @@ def collapsed(docs: DataFrame, text: str = "text") -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                texts = [x.encode("utf-8", "surrogatepass").split() for x in part.column("text").to_pylist()]
-                numbers = dict(zip(dict.fromkeys(w for words in texts for w in words), count()))
-                # A number of its own between two texts keeps runs from crossing.
-                flow, starts, fresh = [], [], len(numbers)
-                for words in texts:
-                    starts.append(len(flow))
-                    flow.extend(map(numbers.__getitem__, words))
-                    flow.append(fresh)
-                    fresh += 1
+                texts = [x.encode("utf-8", "surrogatepass") for x in part.column("text").to_pylist()]
+                numbers, _, sizes = numbered_words(texts)
+                ends = np.cumsum(sizes + 1)
+                starts = ends - sizes - 1
+                # A negative number of its own after each text keeps runs from crossing.
+                flow = -np.repeat(np.arange(1, len(texts) + 1), sizes + 1)
+                flow[np.delete(np.arange(len(flow)), ends - 1)] = numbers
                 found = [[] for _ in texts]
-                every = runs(np.array(flow, np.int64), max(map(len, texts)))
+                every = runs(flow, int(sizes.max()))
                 owners = np.searchsorted(starts, [r[0] for r in every], "right") - 1
                 for owner, (start, length, period) in zip(owners, every, strict=True):
-                    found[owner].append((start - starts[owner], length, period))
-                for own, words in zip(found, texts, strict=True):
+                    found[owner].append((start - int(starts[owner]), length, period))
+                short = []
+                for own, text in zip(found, texts, strict=True):
+                    words = text.split()
                     if own:
                         kept = np.ones(len(words), bool)
                         for start, length, period in own:
                             kept[start + period:start + length] = False
-                        words[:] = [words[i] for i in np.flatnonzero(kept)]
+                        words = [words[i] for i in np.flatnonzero(kept)]
+                    short.append(b" ".join(words).decode("utf-8", "surrogatepass"))
                 yield pa.RecordBatch.from_arrays([
                     part.column("row"),
                     pa.array([[dict(zip(("start", "length", "period"), r, strict=True)) for r in own] for own in found], run_type),
-                    pa.array((b" ".join(words).decode("utf-8", "surrogatepass") for words in texts), pa.string())],
+                    pa.array(short, pa.string())],
                     names=["row", "runs", "collapsed"])
 
     row_type = source.schema["row"].dataType.simpleString()
