@@ -9,15 +9,14 @@ two, as those need no padding.
 
 from __future__ import annotations
 
+import json
 import os
-import re
-from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,65 +28,40 @@ OPEN_WINDOWS = 64
 #: A gap shorter than this is padded and not filled with a fragment.
 LEAST_FRAGMENT = 8
 END_OF_TEXT = 0
-#: How many words a worker remembers the ids of.
-REMEMBERED_WORDS = 1_000_000
 WIDTH = 4
+#: The units that a byte-level tokenizer splits a text into.
+UNITS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 PIECES = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-class WordTokenizer:
-    """Encodes texts word by word and remembers the ids of each word.
+@lru_cache(maxsize=1)
+def encoder(definition: str) -> Callable[[str], bytes]:
+    """A function that gives a text's ids as unsigned 32-bit integers.
 
-    The vocabulary's own splitter always starts a new unit at a space between two
-    other non-blank characters, so cutting there changes no id.
+    ``definition`` is a tokenizer file's JSON. A byte-level vocabulary whose ids follow
+    the order of its merges is read into tiktoken, which gives the same ids in far less time.
     """
-
-    def __init__(self, definition: str):
+    parts = json.loads(definition)
+    vocabulary, split = parts["model"].get("vocab"), parts["pre_tokenizer"] or {}
+    merges = [vocabulary.get("".join(m.split(" ") if isinstance(m, str) else m)) for m in parts["model"].get("merges", ())]
+    plain = (parts["model"]["type"] == "BPE" and not parts["normalizer"] and split.get("type") == "ByteLevel"
+             and split.get("use_regex", True) and not split.get("add_prefix_space") and merges == sorted(merges))
+    if not plain:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of words that follow a space.
-
-        Many words go into one text, a line break after each, which costs far less
-        than a text for each. That needs words without blanks of their own.
-        """
-        single = [x for x in words if x and not re.search(r"\s", x)]
-        others = [x for x in words if not x or re.search(r"\s", x)]
-        self.known.update(zip(others, self._encode([f" {x}" for x in others]), strict=True))
-        for at in range(0, len(single), 1000):
-            some = single[at:at + 1000]
-            ids = np.frombuffer(self._encode(["".join(f" {x}\n" for x in some)])[0], np.uint32)
-            ends = np.flatnonzero(ids == self.line_break).tolist()
-            data, starts = ids.tobytes(), [0, *(e + 1 for e in ends[:-1])]
-            self.known.update(zip(some, (data[a * WIDTH:b * WIDTH] for a, b in zip(starts, ends, strict=True)), strict=True))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as unsigned 32-bit integers."""
-        parts = [re.split(r"(?<=\S) (?=\S)", x) if re.search(r"\s\s", x) else x.split(" ") for x in texts]
-        wanted: set[str] = set()
-        for words in parts:
-            wanted.update(islice(words, 1, None))
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        self._learn(list(wanted - self.known.keys()))
-        starts = self._encode([words[0] for words in parts])
-        return [start + b"".join(map(self.known.__getitem__, islice(words, 1, None)))
-                for start, words in zip(starts, parts, strict=True)]
+        tokenizer = Tokenizer.from_str(definition)
+        return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> WordTokenizer:
-    return WordTokenizer(definition)
+    # Byte-level files write a printable character for itself and the others from U+0100 on.
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted(set(range(256)) - set(printable))
+    value = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    special = {x["content"]: x["id"] for x in parts["added_tokens"]}
+    ranks = {bytes(value[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+    encoding = tiktoken.Encoding("packing", pat_str=UNITS, mergeable_ranks=ranks, special_tokens=special)
+    return lambda text: encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
 class Packer:
@@ -158,7 +132,7 @@ def packed(docs: DataFrame, tokenizer_file: str, text: str = "text", doc_id: str
                       for n in ("start", "length", "doc_tokens", "sequence_id", "offset", "ids")])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, packer = _tokenizer(definition), Packer(size, windows)
+        encode, packer = encoder(definition), Packer(size, windows)
         sequence = TaskContext.get().partitionId() << 33
         id_type = pa.int64()
 
@@ -182,9 +156,8 @@ def packed(docs: DataFrame, tokenizer_file: str, text: str = "text", doc_id: str
             id_type = batch.column("doc_id").type
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                texts = part.column("text").to_pylist()
-                for doc, ids in zip(part.column("doc_id").to_pylist(), tokenizer.encode(texts), strict=True):
-                    packer.add(doc, ids + END_OF_TEXT.to_bytes(WIDTH, "little"))
+                for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
+                    packer.add(doc, encode(text) + END_OF_TEXT.to_bytes(WIDTH, "little"))
                 yield emitted()
         packer.finish()
         yield emitted()

@@ -1,5 +1,6 @@
-"""Packed sequences hold every token once, and the word cache changes no id."""
+"""Packed sequences hold every token once, with the ids that the tokenizer's own library gives."""
 
+import json
 import os
 import random
 
@@ -15,21 +16,30 @@ SCHEMA = "doc_id long, text string, start string"
 
 def whole(texts):
     tokenizer = Tokenizer.from_file(packing.default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return [x.ids for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
-def test_word_by_word_ids_equal_whole_text_ids():
+def test_ids_equal_those_of_the_tokenizers_library():
     with open(packing.default_tokenizer(), encoding="utf-8") as f:
-        tokenizer = packing.WordTokenizer(f.read())
+        encode = packing.encoder(f.read())
     alphabet = st.sampled_from(list("ab'st1é\n\t ,.<|>\x1c\x85　 ") + ["  ", "'ll", "<|endoftext|>", "漢字", "🙂"])
 
     @settings(max_examples=300, deadline=None)
     @given(st.lists(st.lists(alphabet, max_size=14).map("".join), max_size=4))
     def same(texts):
-        assert [np.frombuffer(x, np.uint32).tolist() for x in tokenizer.encode(texts)] == whole(texts)
+        assert [np.frombuffer(encode(x), np.uint32).tolist() for x in texts] == whole(texts)
 
     same()
+    long = [" " * 300_000, "a" * 300_000, "\n" * 200_000 + "b", "word " * 100_000]
+    assert [np.frombuffer(encode(x), np.uint32).tolist() for x in long] == whole(long)
+
+
+def test_other_kinds_of_tokenizers_are_used_as_they_are():
+    with open(packing.default_tokenizer(), encoding="utf-8") as f:
+        definition = json.load(f)
+    definition["normalizer"] = {"type": "Lowercase"}
+    text, lowered = "Some WORDS", whole(["some words"])[0]
+    assert np.frombuffer(packing.encoder(json.dumps(definition))(text), np.uint32).tolist() == lowered
 
 
 def test_every_token_lies_in_one_piece(spark):
