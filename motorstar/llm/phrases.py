@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ SCALE = 2_000_000
 TOP_PHRASES = 2000
 #: More candidates than this are split into several tries, each with its own pass over the texts.
 TRIE_PHRASES = 1_000_000
-CHUNK_CHARS = 6_000_000
+CHUNK_CHARS = 2_000_000
 NO_LANGUAGE = "und"
 
 #: Ends a piece of text; no word can hold it.
@@ -44,7 +45,7 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], np.nd
     """
     for batch in batches:
         batch = batch.sort_by("lang")
-        ends = np.cumsum(batch.column("text").to_pandas().str.len().to_numpy(np.int64)) // CHUNK_CHARS
+        ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy().astype(np.int64)) // CHUNK_CHARS
         for part in np.unique(ends):
             rows = batch.slice(*(lambda at: (at[0], len(at)))(np.flatnonzero(ends == part)))
             langs = rows.column("lang").to_pylist()
