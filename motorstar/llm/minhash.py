@@ -34,6 +34,8 @@ TOLERANCE = 0.15
 FREQUENT_NUMBERS = 1_000_000
 LEAST_FREQUENT = 50
 BLOCK_MEMBERS = 512
+#: 64-bit words of the map that marks which sets are needed.
+MAP_WORDS = 1 << 18
 
 
 def shingle_set(text: str, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -138,6 +140,16 @@ def links_within(nodes: np.ndarray, sets: list[np.ndarray], percent: int = PERCE
     return links
 
 
+def marked(sets: DataFrame, needed: DataFrame) -> DataFrame:
+    """Drop most of the sets whose node is not in ``needed`` before they are shuffled.
+
+    Nodes set bits in a map of fixed size, which is small enough to broadcast at any number of nodes.
+    """
+    word, bit = F.col("node") % MAP_WORDS, "cast(shiftright(node, 40) % 64 as int)"
+    bits = needed.groupBy(word.alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, {bit})")).alias("bits"))
+    return sets.join(F.broadcast(bits), (word == F.col("word")) & (F.expr(f"getbit(bits, {bit})") == 1), "left_semi")
+
+
 def similar_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links (a, b) that connect all distinct sets with a Jaccard similarity of ``percent`` or more.
 
@@ -147,23 +159,23 @@ def similar_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     entries = sets.agg(F.sum(F.least("n_shingles", F.lit(SKETCH_SIZE)))).first()[0] or 0
     common = counts.where(F.col("count") > entries / FREQUENT_NUMBERS).select("key").toPandas()["key"]
     keys = stored(list_keys(sets, percent, np.sort(common.to_numpy(np.int64))).distinct(), "keys")
-    # Lists with the same members need to be looked at only once.
-    members = [F.bit_xor(F.xxhash64(F.lit(seed), "node")).alias(f"members{seed}") for seed in (1, 2)]
-    lists = (keys.groupBy("key").agg(F.count("*").alias("size"), *members).where("size > 1")
-             .groupBy("size", "members1", "members2").agg(F.min("key").alias("key")).select("key", "size"))
+    # Lists of one group of copies mostly have the same least member. They are looked at together.
+    lists = keys.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("list")).where("size > 1")
+    entries = stored(keys.join(lists, "key").select("list", "node").distinct(), "lists")
     # A long list is cut into blocks, and each block meets each other one.
-    blocks = F.ceil(F.col("size") / BLOCK_MEMBERS).cast("long")
+    blocks = entries.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("long").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    entries = stored(keys.join(lists, "key").withColumn("blocks", blocks).withColumn("own", own).select(
-        "node", "key", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")).select(
-        "node", "key", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second")), "lists")
-    needed = sets.join(entries.select("node").distinct(), "node", "left_semi").select("node", "numbers").dropDuplicates(["node"])
+    entries = entries.join(blocks, "list").withColumn("own", own).select(
+        "list", "node", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")).select(
+        "list", "node", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"))
+    needed = entries.select("node").distinct()
+    listed = marked(sets, needed).join(needed, "node", "left_semi").select("node", "numbers").dropDuplicates(["node"])
 
     def verify(members: pd.DataFrame) -> pd.DataFrame:
         found = links_within(members["node"].to_numpy(), [np.frombuffer(x, np.int64) for x in members["numbers"]], percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return (entries.join(needed, "node").groupBy("key", "first", "second").applyInPandas(verify, "a long, b long"))
+    return entries.join(listed, "node").groupBy("list", "first", "second").applyInPandas(verify, "a long, b long")
 
 
 def grouped(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS,
