@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorstar.llm.common import stored, table, text_or_empty
@@ -108,33 +108,45 @@ def list_keys(sets: DataFrame, percent: int, frequent: np.ndarray | None = None)
     return sets.where("n_shingles > 0").select("node", "numbers").mapInArrow(choose, "node long, key long")
 
 
+class Members:
+    """The sets of one list, or just their sketches, with the true sizes of the sets."""
+
+    def __init__(self, sets: list[np.ndarray], sizes: np.ndarray, percent: int):
+        self.sets, self.sizes, self.percent = sets, sizes, percent
+        self.sketches = [s[:SKETCH_SIZE] for s in sets]
+        self.kept = np.array([len(s) for s in self.sketches])
+        self.numbers = np.concatenate(self.sketches)
+        self.starts = np.cumsum(self.kept) - self.kept
+        self.distinct, self.codes = np.unique(self.numbers, return_inverse=True)
+        self.whole = sizes <= SKETCH_SIZE
+        # Up to its top a sketch knows all numbers of its set.
+        self.tops = np.where(self.whole, np.iinfo(np.int64).max, [s[-1] for s in self.sketches])
+
+    def likely(self, i: int) -> np.ndarray:
+        """Which members the sketches allow to be similar to member ``i``; certain between uncut sketches."""
+        held = np.zeros(len(self.distinct), bool)
+        held[self.codes[self.starts[i]:self.starts[i] + self.kept[i]]] = True
+        common = np.add.reduceat(held[self.codes], self.starts, dtype=np.int64)
+        below = np.add.reduceat(self.numbers <= self.tops[i], self.starts, dtype=np.int64)
+        union = np.searchsorted(self.sketches[i], self.tops, "right") + below - common
+        least = np.where(self.whole & self.whole[i], self.percent, self.percent - 100 * TOLERANCE)
+        fits = 100 * np.minimum(self.sizes, self.sizes[i]) >= self.percent * np.maximum(self.sizes, self.sizes[i])
+        return fits & (100 * common >= least * union)
+
+    def similar(self, i: int, j: int) -> bool:
+        shared = len(np.intersect1d(self.sets[i], self.sets[j], assume_unique=True))
+        return 100 * shared >= self.percent * (self.sizes[i] + self.sizes[j] - shared)
+
+
 def links_within(nodes: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
     """Links that connect all similar sets of a list, fewer than it has members."""
-    sizes = np.array([len(s) for s in sets])
-    sketches = [s[:SKETCH_SIZE] for s in sets]
-    kept = np.array([len(s) for s in sketches])
-    numbers = np.concatenate(sketches)
-    starts = np.cumsum(kept) - kept
-    distinct, codes = np.unique(numbers, return_inverse=True)
-    # Up to its top a sketch knows all numbers of its set.
-    tops = np.array([s[-1] if n > len(s) else np.iinfo(np.int64).max for s, n in zip(sketches, sizes, strict=True)])
+    members = Members(sets, np.array([len(s) for s in sets]), percent)
     group, links = np.arange(len(sets)), []
     for i in range(len(sets) - 1):
-        open_ = np.flatnonzero((group != group[i]) & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])))
-        open_ = open_[open_ > i]
-        if not len(open_):
+        if (group[i + 1:] == group[i]).all():
             continue
-        held = np.zeros(len(distinct), bool)
-        held[codes[starts[i]:starts[i] + kept[i]]] = True
-        common = np.add.reduceat(held[codes], starts, dtype=np.int64)
-        both = np.searchsorted(sketches[i], tops, "right") + np.add.reduceat(numbers <= tops[i], starts, dtype=np.int64) - common
-        whole = (sizes <= SKETCH_SIZE) & (sizes[i] <= SKETCH_SIZE)
-        passed = 100 * common >= np.where(whole, percent, percent - 100 * TOLERANCE) * both
-        for j in open_[passed[open_]]:
-            if group[j] == group[i]:
-                continue
-            shared = common[j] if whole[j] else len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
+        for j in i + 1 + np.flatnonzero(members.likely(i)[i + 1:]):
+            if group[j] != group[i] and members.similar(i, j):
                 links.append((int(nodes[i]), int(nodes[j])))
                 group[group == group[j]] = group[i]
     return links
@@ -168,14 +180,24 @@ def similar_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     entries = entries.join(blocks, "list").withColumn("own", own).select(
         "list", "node", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")).select(
         "list", "node", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"))
-    needed = entries.select("node").distinct()
-    listed = marked(sets, needed).join(needed, "node", "left_semi").select("node", "numbers").dropDuplicates(["node"])
 
-    def verify(members: pd.DataFrame) -> pd.DataFrame:
-        found = links_within(members["node"].to_numpy(), [np.frombuffer(x, np.int64) for x in members["numbers"]], percent)
+    def sets_of(entries: DataFrame, numbers: Column) -> DataFrame:
+        needed = entries.select("node").distinct()
+        own = marked(sets, needed).join(needed, "node", "left_semi").select("node", "n_shingles", numbers.alias("numbers"))
+        return entries.join(own.dropDuplicates(["node"]), "node").groupBy("list", "first", "second")
+
+    def promising(rows: pd.DataFrame) -> pd.DataFrame:
+        members = Members([np.frombuffer(x, np.int64) for x in rows["numbers"]], rows["n_shingles"].to_numpy(), percent)
+        return rows.loc[[members.likely(i).sum() > 1 for i in range(len(rows))], ["list", "node", "first", "second"]]
+
+    def verify(rows: pd.DataFrame) -> pd.DataFrame:
+        found = links_within(rows["node"].to_numpy(), [np.frombuffer(x, np.int64) for x in rows["numbers"]], percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return entries.join(listed, "node").groupBy("list", "first", "second").applyInPandas(verify, "a long, b long")
+    # Only sets that resemble another one by their sketches are sent whole.
+    sketch = F.substring("numbers", 1, 8 * SKETCH_SIZE)
+    chosen = stored(sets_of(entries, sketch).applyInPandas(promising, "list long, node long, first long, second long"), "promising")
+    return sets_of(chosen, F.col("numbers")).applyInPandas(verify, "a long, b long")
 
 
 def grouped(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS,
