@@ -27,7 +27,7 @@ from motorstar.presets import (
 )
 from motorstar.sinks import csv_export, tables
 from motorstar.sinks.layers import Lake
-from motorstar.sources import archives, catalog, delimited, fetch, json_pages, xml
+from motorstar.sources import archives, catalog, delimited, fetch, json_fields, json_pages, xml
 from motorstar.specs import SourceSpec
 
 STATUS_SCHEMA = "source_key string, output_name string, status string, rows_landed bigint"
@@ -167,9 +167,11 @@ def read_source(spark: SparkSession, spec: SourceSpec, landing: Landing) -> Land
         fetches = landing.fetches_for(spec)
         if fetches is None:
             return Landed(None)
-        schema = record_schema(spec) or json_pages.infer_record_schema(fetches, spec.json_record_path)
+        schema = record_schema(spec)
         if schema is None:
-            return Landed(None, json_pages.rejected_fetches(fetches, spec.json_record_path, T.StructType([])))
+            texts = json_pages.record_texts(fetches, spec.json_record_path)
+            rejected = json_pages.rejected_fetches(fetches, spec.json_record_path, T.StructType([]))
+            return Landed(None if texts.isEmpty() else json_fields.as_columns(json_fields.fields(texts)), rejected)
         numeric = json_pages.STATION_NUMERIC_FIELDS if schema is json_pages.STATION_RECORD_SCHEMA else ()
         records = json_pages.extract_records(fetches, spec.json_record_path, schema, latest_only=True,
                                              numeric_fields=numeric)

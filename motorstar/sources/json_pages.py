@@ -2,14 +2,12 @@
 
 Each landed fetch is one row (request_url, fetched_at, http_status, body).  A
 fetch is usable when its status is 200 and its body parses as one JSON object
-holding the record list; everything else is set aside with a reason.  Bodies
+holding the record list, or as the list itself; everything else is set aside with a reason.  Bodies
 are parsed by ``from_json`` inside the JVM; a page is never split.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,37 +58,22 @@ def _doc_schema(record_path: str | None, record_schema: T.StructType) -> T.Struc
 
 def parse_fetches(fetches: DataFrame, record_path: str | None,
                   record_schema: T.StructType) -> DataFrame:
-    """Add ``_doc`` (the parsed body), ``usable`` and ``reason`` to each landed fetch."""
+    """Add ``_records`` (the text of each record), ``usable`` and ``reason`` to each landed fetch."""
     doc = F.from_json(F.col("body"), _doc_schema(record_path, record_schema),
                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
     parsed = fetches.withColumn("_doc", doc)
-    trimmed = F.rtrim(F.col("body"))
-    whole_object = trimmed.endswith("}") & F.ltrim(F.col("body")).startswith("{")
-    has_records = (F.col(f"_doc.{record_path}").isNotNull() if record_path
-                   else F.lit(True))
+    body = F.btrim("body", F.lit(WHITESPACE))
+    is_list = body.startswith("[")
+    records = (F.when(is_list, F.from_json("body", "array<string>"))
+               .otherwise(F.col(f"_doc.{record_path}") if record_path else F.array("body")))
+    intact = F.when(is_list, F.try_parse_json("body").isNotNull()).otherwise(
+        F.col(f"_doc.{_CORRUPT}").isNull() & body.startswith("{") & body.endswith("}"))
     reason = (F.when(F.col("http_status") != 200, F.concat(F.lit("http status "), F.col("http_status").cast("string")))
-              .when(F.col("body").isNull() | (F.btrim(F.col("body"), F.lit(WHITESPACE)) == ""), F.lit("empty body"))
-              .when(F.col(f"_doc.{_CORRUPT}").isNotNull() | ~whole_object, F.lit("malformed json"))
-              .when(~has_records, F.lit(f"no record list '{record_path}'")))
-    return parsed.withColumn("reason", reason).withColumn("usable", F.col("reason").isNull())
-
-
-# JSON types as the planner reports them, and the column types that hold them.
-_COLUMN_TYPES = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING", "DECIMAL": "DOUBLE"}
-
-
-def infer_record_schema(fetches: DataFrame, record_path: str | None) -> T.StructType | None:
-    """The schema that fits all records of the usable fetches; None without records.
-
-    A field with values of different kinds is text.
-    """
-    parsed = parse_fetches(fetches, record_path, T.StructType([])).where(F.col("usable"))
-    text = F.explode(F.col(f"_doc.{record_path}")) if record_path else F.col("body")
-    records = parsed.select(text.alias("_text"))
-    found = records.agg(F.schema_of_variant_agg(F.try_parse_json("_text"))).first()[0]
-    found = re.sub(r"(^|: |ARRAY<)(OBJECT<>|OBJECT|VARIANT|VOID|DECIMAL)(\(\d+, ?\d+\))?",
-                   lambda m: m[1] + _COLUMN_TYPES.get(m[2], "STRING"), found or "")
-    return T.DataType.fromDDL(found) if found.startswith("STRUCT<") else None
+              .when(F.col("body").isNull() | (body == ""), F.lit("empty body"))
+              .when(~intact, F.lit("malformed json"))
+              .when(F.col("_records").isNull(), F.lit(f"no record list '{record_path}'")))
+    return (parsed.withColumn("_records", records).withColumn("reason", reason)
+            .withColumn("usable", F.col("reason").isNull()).drop("_doc"))
 
 
 def rejected_fetches(fetches: DataFrame, record_path: str | None,
@@ -113,16 +96,15 @@ def latest_usable(fetches: DataFrame, record_path: str | None, record_schema: T.
     return parsed.join(newest, [parsed.request_url == newest.request_url, *same_fetch], "left_semi")
 
 
-def explode_records(parsed: DataFrame, record_path: str | None, record_schema: T.StructType,
-                    numeric_fields=()) -> DataFrame:
+def record_texts(fetches: DataFrame, record_path: str | None) -> DataFrame:
+    """The JSON text of every record of each URL's newest usable fetch, as ``text``."""
+    return latest_usable(fetches, record_path, T.StructType([])).select(F.explode("_records").alias("text"))
+
+
+def explode_records(parsed: DataFrame, record_schema: T.StructType, numeric_fields=()) -> DataFrame:
     """One row per element of each usable page's record list, with its 0-based position."""
-    if record_path:
-        exploded = parsed.select("request_url", "fetched_at",
-                                 F.posexplode(F.col(f"_doc.{record_path}")).alias("position", "_text"))
-        exploded = exploded.withColumn("_rec", F.from_json("_text", record_schema))
-    else:
-        exploded = parsed.select("request_url", "fetched_at", F.lit(0).alias("position"),
-                                 F.col("_doc").alias("_rec"))
+    exploded = parsed.select("request_url", "fetched_at", F.posexplode("_records").alias("position", "_text"))
+    exploded = exploded.withColumn("_rec", F.from_json("_text", record_schema))
     fields = []
     for f in record_schema.fields:
         c = F.col("_rec").getField(f.name)
@@ -139,7 +121,7 @@ def extract_records(fetches: DataFrame, record_path: str | None, record_schema:
         parsed = latest_usable(fetches, record_path, record_schema)
     else:
         parsed = parse_fetches(fetches, record_path, record_schema).where(F.col("usable"))
-    return explode_records(parsed, record_path, record_schema, numeric_fields)
+    return explode_records(parsed, record_schema, numeric_fields)
 
 
 def flatten(df: DataFrame, sep: str = "_") -> DataFrame:

@@ -63,4 +63,4 @@ def test_fetch_and_ingest_keeps_what_a_dead_address_had(spark, scratch):
         assert run("a.csv", "gone.csv") == [("a", "landed", 2, 1, 2), ("b", "unsupported", 0, 0, None)]
     assert run("gone.csv") == [("a", "failed", 1, 0, None), ("b", "unsupported", 0, 0, None)]
     assert lake.read("raw", "a").count() == 2
-    assert spark.read.parquet(lake.path("quarantine", "addresses")).first()["reason"]
+    assert lake.read("quarantine", "addresses").first()["reason"]

@@ -3,6 +3,7 @@
 import os
 
 import pandas as pd
+import pytest
 
 from motorstar.operators import profiling
 from motorstar.operators.cleaning import clean_generic
@@ -46,6 +47,21 @@ def test_layer_write_twice_keeps_one_copy(spark, scratch):
     assert lake.datasets("raw") == ["d"]
 
 
+def test_a_failed_write_keeps_the_earlier_rows(spark, scratch):
+    lake = Lake(spark, scratch)
+    failing = spark.range(4).selectExpr("if(id = 3, cast(raise_error('made up') as bigint), id) as id")
+    with pytest.raises(Exception, match="made up"):
+        lake.write(failing, "raw", "d")
+    assert not lake.exists("raw", "d") and lake.datasets("raw") == []
+    lake.write(spark.range(5), "raw", "d")
+    with pytest.raises(Exception, match="made up"):
+        lake.write(failing, "raw", "d")
+    assert lake.read("raw", "d").count() == 5
+    lake.write(lake.read("raw", "d").where("id > 1"), "raw", "d")
+    lake.write(lake.read("raw", "d").where("id > 2"), "raw", "d")
+    assert sorted(r.id for r in lake.read("raw", "d").collect()) == [3, 4]
+
+
 def test_csv_round_trip_keeps_text(spark, scratch):
     # Made-up values with padding, quotes, commas, tabs and line breaks.
     values = [(1, ' pad ', 'a,"b"', "line\nbreak", "\tt "), (2, None, "", "é", "x")]

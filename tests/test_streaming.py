@@ -6,14 +6,19 @@ from datetime import datetime
 
 from pyspark.sql import types as T
 
-from motorstar.streaming import complaints, stations
+from motorstar.presets import COMPLAINT_FIELDS
+from motorstar.streaming import complaints, mart, stations
 
 SCHEMA = T.StructType([T.StructField("record_id", T.LongType()), T.StructField("v", T.StringType()),
                        T.StructField("landed_at", T.TimestampNTZType())])
 
 
 def _land(spark, rows, path, mtime):
-    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+    _land_rows(spark, rows, SCHEMA, path, mtime)
+
+
+def _land_rows(spark, rows, schema, path, mtime):
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
     for f in os.listdir(path):
         os.utime(os.path.join(path, f), (mtime, mtime))
 
@@ -47,3 +52,43 @@ def test_empty_refetch_removes_a_pages_records(spark, scratch):
     assert ids() == [1, 2]
     land("second", [("u1", datetime(2024, 1, 2), 200, '{"fuel_stations": []}'), ("u2", datetime(2024, 1, 2), 500, "")])
     assert ids() == [2]
+
+
+def test_totals_and_keys_do_not_depend_on_how_files_are_batched(spark, scratch, monkeypatch):
+    monkeypatch.setattr(mart, "SUMMARY_EVERY", 2)
+    schema = T.StructType([T.StructField(c, T.LongType() if c.endswith("_id") else T.StringType()) for c in COMPLAINT_FIELDS])
+
+    def complaint(record, complaint_id, make, year, state, city, injuries="0", model="m"):
+        known = dict(record_id=record, complaint_id=complaint_id, make=make, model=model, model_year=year, state=state,
+                     city=city, injuries=injuries, component="brakes")
+        return tuple(known.get(c) for c in COMPLAINT_FIELDS)
+
+    # Made-up complaints: record 1 is sent again unchanged but for padding, record 2 with another count.
+    weeks = [
+        [complaint(1, 10, "Ford", "2019", "ca", "Fresno", "1"), complaint(1, 10, "Ford", "2019", "ca", "Fresno", "1")],
+        [complaint(1, 10, " Ford ", "2019", "ca", "Fresno", "1"), complaint(2, 10, "ford", "2019", "CA", "fresno", "2")],
+        [complaint(3, None, "Ford", None, "CA", None), complaint(4, 11, "Audi", "2020", None, "Fresno", "x")],
+        [complaint(2, 10, "ford", "2019", "CA", "fresno", "3"), complaint(5, 12, "Audi", "2020", "AZ", None)],
+    ]
+    for i, rows in enumerate(weeks):
+        _land_rows(spark, rows, schema, f"{scratch}/staged/w{i}", 1_000 * (i + 1))
+
+    def run(name, files_per_batch, stops):
+        keys, out = {}, None
+        for weeks_landed in stops:
+            paths = f"{scratch}/staged/{{{','.join(f'w{i}' for i in range(weeks_landed))}}}"
+            out = mart.update_mart(spark, paths, f"{scratch}/{name}", f"{scratch}/{name}-progress", schema,
+                                   files_per_batch=files_per_batch).collect()
+            for r in out:
+                for natural, key in (((r.make, r.model, r.model_year), r.vehicle_key), ((r.state, r.city), r.location_key)):
+                    assert keys.setdefault(natural, key) == key
+        for size, known in ((3, 2), (2, 3)):  # vehicles, then places
+            given = [k for natural, k in keys.items() if len(natural) == size and k is not None]
+            assert len(given) == len(set(given)) == known
+        return sorted((tuple(r)[:6] + tuple(r)[8:] for r in out), key=str)
+
+    want = sorted([
+        ("FORD", "M", 2019.0, "CA", "FRESNO", "BRAKES", 3, 6.0, 0.0), ("FORD", "M", None, "CA", None, "BRAKES", 0, 0.0, 0.0),
+        ("AUDI", "M", 2020.0, None, "FRESNO", "BRAKES", 1, 0.0, 0.0), ("AUDI", "M", 2020.0, "AZ", None, "BRAKES", 1, 0.0, 0.0)], key=str)
+    assert run("one-by-one", 1, (1, 2, 3, 4)) == want
+    assert run("together", 64, (4, 4)) == want
