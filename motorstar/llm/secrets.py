@@ -33,11 +33,13 @@ LEAST_SCORE = 0.7
 
 NAME = r"[A-Za-z_][\w.-]*+"
 PREFIX = r"(?:(?:u8|[bBrRfFuUL@$]{1,2}+)#*+)?+"
-TERM = rf"""{PREFIX}(?:"[^"\n]*+"|'[^'\n]*+')|[^\s"',;(){{}}\[\]+]++"""
+#: A string between three quotes may hold line breaks, any other one escaped quotes.
+STRING = "|".join(rf"{q}{q}{q}(?:[^{q}]|{q}(?!{q}{q}))*+{q}{q}{q}|{q}(?:[^{q}\\\n]|\\.)*+{q}|{q}[^{q}\n]*+{q}" for q in "\"'")
+TERM = rf"""{PREFIX}(?:{STRING})|[^\s"',;(){{}}\[\]+]++"""
 #: A further name or a type between the first name and the value, such as ``y =`` or ``Optional[str] =``.
-TYPE = r"(?:&(?:'\w++[ \t]++)?+(?:mut[ \t]++)?+)?+[A-Za-z_][\w.-]*+(?:\[[^\]\n]{0,200}+\]++|<[^>\n]{0,200}+>++)?+[?!]?+"
+TYPE = r"(?:&(?:'\w++[ \t]++)?+(?:mut[ \t]++)?+)?+[A-Za-z_][\w.-]*+(?:\[[^\]\n]*+\]++|<[^>\n]*+>++)?+[?!]?+"
 LINK = rf"""{TYPE}(?:[ \t]*+\|[ \t]*+{TYPE})*+(?:[ \t]++=[ \t]++|=[ \t]*+(?={PREFIX}["']))"""
-PAIR = re.compile(rf"""(?<![\w.-])({NAME}["'\]]*+(?:[ \t]++string(?=[ \t]*+=))?+[ \t]*+(?::=|=>|[:=])[ \t]*+(?:{LINK})*)"""
+PAIR = re.compile(rf"""(?<![\w.-])({NAME}["'\]]*+(?:[ \t]++string(?=[ \t]*+=))?+[ \t]*+(?::=|=>|[:=])[ \t]*+(?:{LINK})*(?:\\?\r?\n[ \t]*+(?={PREFIX}["']))?+)"""
                   rf"""((?:{TERM})(?:[ \t]*+\+[ \t]*+(?:{TERM}))*+)""")
 NAMES = re.compile(NAME)
 #: Words of type annotations, in lower case; they name no value and are none.
@@ -74,8 +76,11 @@ def named_literals(text: str) -> list[tuple[int, int]]:
         places, links = [], []
         for term in TERMS.finditer(text, pair.start(2), pair.end(2)):
             start, end = term.span()
-            if text[end - 1] in "\"'":
-                places.append((text.index(text[end - 1], start) + 1, end - 1))
+            quote = text[end - 1]
+            if quote in "\"'":
+                start = text.index(quote, start)
+                width = 3 if end - start >= 6 and text.startswith(quote * 3, start) else 1
+                places.append((start + width, end - width))
             elif term[0] in latest:
                 links.append(latest[term[0]])
             else:

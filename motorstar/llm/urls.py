@@ -46,14 +46,14 @@ def site_rule(verdict: str, rule: str) -> tuple:
     host, slash, path = rule.partition("/")
     path = slash + path
     ended = re.match(r"(?s).*[^A-Za-z0-9]|", path)[0]
-    return (rule, verdict, 1000 + len(rule), rf"^(?:[^ ]*\.)?{re.escape(host)} {re.escape(path)}",
+    return (rule, verdict, 1000 + len(rule), rf"^(?:[^#]*\.)?{re.escape(host)}#{re.escape(path)}",
             re.findall(WORD, f"{host} {ended}".lower()))
 
 
 def pattern_rule(verdict: str, rule: str) -> tuple:
     """A rule over any part of a URL; site rules come before it, and longer patterns before shorter ones."""
     parts = {"*": ".*", "^": "(?:[^A-Za-z0-9]|^|$)"}
-    pattern = "^[^ ]*" * rule.startswith("||") + "".join(parts.get(c) or re.escape(c) for c in rule.removeprefix("||"))
+    pattern = "^[^#]*" * rule.startswith("||") + "".join(parts.get(c) or re.escape(c) for c in rule.removeprefix("||"))
     return (rule, verdict, len(rule), f"(?i){pattern}",
             re.findall(rf"(?<=[^a-z0-9*]){WORD}(?=[^a-z0-9*])", rule.lower()))
 
@@ -91,7 +91,7 @@ def filtered(pages: DataFrame, url: str = "url", sites: list[tuple[str, str]] =
     host, path = address(F.col(url))
     pages = pages.withColumns({"host": host, "path": path})
     addresses = pages.select("host", "path").distinct()
-    line = F.concat("host", F.lit(" "), "path")
+    line = F.concat("host", F.lit("#"), "path")  # neither can hold this character
     words = addresses.select("host", "path", F.explode(F.array_union(
         F.array(F.lit("")), F.regexp_extract_all(F.lower(line), F.lit(WORD), F.lit(0)))).alias("word"))
     index = indexed(words, [site_rule(*r) for r in sites] + [pattern_rule(*r) for r in patterns])

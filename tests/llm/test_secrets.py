@@ -45,6 +45,16 @@ def test_types_prefixes_and_chains_lead_to_the_literal():
     assert secrets.redact(f"db_password: ab:{value}=\nx = 1") == "db_password: [SECRET]\nx = 1"
 
 
+def test_strings_may_be_quoted_in_other_ways():
+    value = "Zx81kQp0rT"
+    for line in ['password = """%s"""', "password = '''%s'''", 'db_password =\n    "%s"', "db_password = \\\n  '%s'",
+                 "db_password: Dict[" + "x" * 300 + '] = "%s"']:
+        assert secrets.redact(line % value) == line % "[SECRET]", line
+    escaped = r'password = "ab\"cD12efGH34ij"'
+    assert secrets.redact(escaped) == 'password = "[SECRET]"'
+    assert secrets.named_literals('password = """\n"""\nx = "C:\\"') == []
+
+
 def test_a_value_may_be_built_from_any_number_of_pieces():
     pieces = [f"Zx81kQp0{i:05}" for i in range(20000)]
     text = 'k = ""\n' + "".join(f'k = k + "{x}"\n' for x in pieces) + "password = k\nk = 'Other12345'"

@@ -23,7 +23,7 @@ def expected(url):
     if fits:
         _, rule, verdict = max(fits)
         return host, path, rule, verdict
-    blocked = any(re.search(urls.pattern_rule(*r)[3], f"{host} {path}") for r in urls.PATTERN_RULES)
+    blocked = any(re.search(urls.pattern_rule(*r)[3], f"{host}#{path}") for r in urls.PATTERN_RULES)
     return host, path, None, "block" if blocked else "allow"
 
 
@@ -31,7 +31,7 @@ def test_the_index_finds_what_running_all_rules_finds(spark):
     rng = random.Random(6)
     bits = ["http://", "HTTPS://", "www.", "Example.net", "example.com", "org", "notexample.net", "/en/", "/de/", "/fr/", "/de",
             "?q=", "#", "spam", "casino", "-", ".", "/", "x", ":80", "é", "torrent/a/download", "\n"]
-    links = [None, "", "://", "no scheme", "http://net", "http://net/", "http://spam-farm.example.org/a"]
+    links = [None, "", "://", "no scheme", "http://net", "http://net/", "http://spam-farm.example.org/a", "http://a b.net/x"]
     links += ["http://" * rng.randrange(2) + "".join(rng.choice(bits) for _ in range(rng.randrange(8))) for _ in range(400)]
     links += ["http://example.org/" + "long" * 50000, "http://net/", "http://net/"]
     pages = spark.createDataFrame([(i, u, "old", "old", "old") for i, u in enumerate(links)], SCHEMA)
