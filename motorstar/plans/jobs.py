@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import traceback
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +35,17 @@ STATUS_SCHEMA = "source_key string, output_name string, status string, rows_land
 
 
 def belongs_to(address: Column, url: str) -> Column:
-    """Whether an address is ``url`` or continues it with a further path step or parameter."""
-    after = F.substr(address, F.lit(len(url) + 1), F.lit(1))
-    whole = F.lit(url.endswith(("/", "?", "&", "="))) | after.isin("", "/", "?", "&", "#")
-    return address.startswith(url) & whole
+    """Whether an address is ``url`` or continues it with a further path step or parameter.
+
+    Parameters may come in any order. One that ends in ``=`` may have any value.
+    """
+    base, asked, query = url.partition("?")
+    if not asked:
+        after = F.substr(address, F.lit(len(url) + 1), F.lit(1))
+        return address.startswith(url) & (F.lit(url.endswith("/")) | after.isin("", "/", "?", "&", "#"))
+    parts = F.split(address, "[?&#]")
+    given = lambda p: F.exists(parts, lambda x: x.startswith(p)) if p.endswith("=") else F.array_contains(parts, p)
+    return reduce(Column.__and__, [given(p) for p in query.split("&") if p], F.get(parts, F.lit(0)) == base)
 
 
 @dataclass
@@ -222,8 +230,9 @@ def ingest(spark: SparkSession, catalog_df: DataFrame, landing: Landing, lake: L
 def fetch_and_ingest(spark: SparkSession, catalog_df: DataFrame, addresses: DataFrame, lake: Lake) -> DataFrame:
     """Fetch all addresses (source_key, url, timeout_s), then load the raw layer from the payloads alone.
 
-    Returns one row per catalog entry: source_key, status ('landed', 'failed' or
-    'unsupported'), how many addresses it has, how many answered, and rows_landed.
+    Returns one row per catalog entry: source_key, status ('failed' if no address answered, else
+    'landed', or 'unsupported'), how many addresses it has, how many answered, and rows_landed,
+    which is null if nothing could be read; the ingest audit then holds the reason.
     A source of which no address answered keeps its earlier raw dataset. Payloads
     stay under ``<root>/fetched``, and failed addresses go to the quarantine layer.
     """
@@ -237,9 +246,8 @@ def fetch_and_ingest(spark: SparkSession, catalog_df: DataFrame, addresses: Data
     answered = catalog_df.join(counts.where("fetched > 0"), "source_key", "left_semi")
     fetched = spark.read.parquet(payloads).where("error IS NULL")
     loaded = ingest(spark, answered, Landing(spark, fetched=fetched), lake).select(
-        "source_key", F.col("status").alias("_loaded"), "rows_landed")
-    failed = (F.coalesce("fetched", F.lit(0)) == 0) | F.col("_loaded").eqNullSafe("failed")
-    status = F.when(~supported, "unsupported").when(failed, "failed").otherwise("landed")
+        "source_key", "rows_landed")
+    status = F.when(~supported, "unsupported").when(F.coalesce("fetched", F.lit(0)) == 0, "failed").otherwise("landed")
     return catalog_df.join(counts, "source_key", "left").join(loaded, "source_key", "left").select(
         "source_key", status.alias("status"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("addresses", "fetched")],
         "rows_landed")

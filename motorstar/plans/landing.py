@@ -74,7 +74,7 @@ def source_skip_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The first ten raw lines of each readable archive's data member (a sample by design)."""
-    lines = complaint_lines(spark, folder, max_lines=10)
+    lines = complaint_lines(spark, folder, max_lines=10).where("line is not null")
     return lines.select("path", "member", F.col("line_no").cast("int"), "line")
 
 

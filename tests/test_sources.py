@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from motorstar.plans import jobs
 from motorstar.sources import archives, catalog, delimited, json_pages, xml
 from motorstar.specs import SourceSpec
 
@@ -62,6 +63,35 @@ def test_delimited_skips_only_long_rows(spark, scratch):
     assert got == [("1", "2", "3"), ("4", "5", None), ('x,"y', "two\nlines", "z")]
 
 
+def test_files_of_a_folder_are_matched_by_column_name(spark, scratch):
+    for name, text in (("a", "x,y\n1,2\n"), ("b", "y,x\n4,3\n"), ("c", "x,y\n5,6\n"), ("d", "x,z\n7,8\n")):
+        with open(f"{scratch}/{name}.csv", "w") as fh:
+            fh.write(text)
+    got = delimited.read_delimited(spark, scratch).select("x", "y", "z")
+    assert sorted(map(tuple, got.collect())) == [("1", "2", None), ("3", "4", None), ("5", "6", None), ("7", None, "8")]
+
+
+def test_empty_and_damaged_archives_are_accounted_for(spark):
+    whole = _zip([("data.txt", b"1\t2\n" * 500)])
+    damaged = whole[:60] + bytes(4) + whole[64:]
+    listing = _listing(spark, [("empty.zip", _zip([("data.txt", b"")])), ("damaged.zip", damaged)])
+    counts = archives.skip_counts(archives.archive_lines(listing, None), "\t", 2).collect()
+    assert [tuple(r) for r in counts] == [("empty.zip", 0, 0, 0, 0, 0)]
+    got = {r["path"]: (r["status"], r["members_total"]) for r in archives.zip_manifest(listing, None).collect()}
+    assert got == {"empty.zip": ("ok", 1), "damaged.zip": ("bad_archive", None)}
+
+
+def test_addresses_belong_to_a_source_in_any_order_of_parameters(spark):
+    source = "http://a.example/api?status=E&offset="
+    links = {"http://a.example/api?status=E&offset=20": True, "http://a.example/api?offset=0&limit=5&status=E": True,
+             "http://a.example/api?status=EX&offset=0": False, "http://a.example/api2?status=E&offset=0": False,
+             "http://a.example/api": False}
+    df = spark.createDataFrame([(x,) for x in links], "u string")
+    assert {r.u: r.b for r in df.select("u", jobs.belongs_to(F.col("u"), source).alias("b")).collect()} == links
+    plain = df.where(jobs.belongs_to(F.col("u"), "http://a.example/api"))
+    assert plain.count() == 4
+
+
 def test_headerless_latin1(spark, scratch):
     path = os.path.join(scratch, "t.tsv")
     with open(path, "wb") as fh:
