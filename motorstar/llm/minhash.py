@@ -89,6 +89,8 @@ def list_keys(sets: DataFrame, percent: int, frequent: np.ndarray | None = None)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            # Copies within a batch need their keys only once.
+            batch = batch.take(np.unique(batch.column("node").to_numpy(zero_copy_only=False), return_index=True)[1])
             chosen = []
             for numbers in batch.column("numbers"):
                 numbers = np.frombuffer(numbers.as_buffer(), np.int64)
@@ -170,7 +172,8 @@ def similar_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     counts = stored(list_keys(sets, percent).groupBy("key").count().where(F.col("count") > LEAST_FREQUENT), "key-counts")
     entries = sets.agg(F.sum(F.least("n_shingles", F.lit(SKETCH_SIZE)))).first()[0] or 0
     common = counts.where(F.col("count") > entries / FREQUENT_NUMBERS).select("key").toPandas()["key"]
-    keys = stored(list_keys(sets, percent, np.sort(common.to_numpy(np.int64))).distinct(), "keys")
+    # Dealt by key once, for the removal of copies, the lists and their join alike.
+    keys = list_keys(sets, percent, np.sort(common.to_numpy(np.int64))).repartition("key").distinct()
     # Lists of one group of copies mostly have the same least member. They are looked at together.
     lists = keys.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("list")).where("size > 1")
     entries = stored(keys.join(lists, "key").select("list", "node").distinct(), "lists")
