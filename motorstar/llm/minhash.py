@@ -29,7 +29,9 @@ SKETCH_SIZE = 256
 #: Sketches cut at SKETCH_SIZE share this part at least, but for a chance below one in a billion.
 SHARED_PART = 0.7
 #: How far an estimate from cut sketches may fall below the limit.
-TOLERANCE = 0.15
+TOLERANCE = 0.2
+#: The first look at a list takes only so many numbers of each member.
+FIRST_LOOK = 128
 #: At most so many numbers count as frequent: those in more than this share of all list entries.
 FREQUENT_NUMBERS = 1_000_000
 LEAST_FREQUENT = 50
@@ -113,14 +115,14 @@ def list_keys(sets: DataFrame, percent: int, frequent: np.ndarray | None = None)
 class Members:
     """The sets of one list, or just their sketches, with the true sizes of the sets."""
 
-    def __init__(self, sets: list[np.ndarray], sizes: np.ndarray, percent: int):
+    def __init__(self, sets: list[np.ndarray], sizes: np.ndarray, percent: int, sketch_size: int = SKETCH_SIZE):
         self.sets, self.sizes, self.percent = sets, sizes, percent
-        self.sketches = [s[:SKETCH_SIZE] for s in sets]
+        self.sketches = [s[:sketch_size] for s in sets]
         self.kept = np.array([len(s) for s in self.sketches])
         self.numbers = np.concatenate(self.sketches)
         self.starts = np.cumsum(self.kept) - self.kept
         self.distinct, self.codes = np.unique(self.numbers, return_inverse=True)
-        self.whole = sizes <= SKETCH_SIZE
+        self.whole = sizes <= sketch_size
         # Up to its top a sketch knows all numbers of its set.
         self.tops = np.where(self.whole, np.iinfo(np.int64).max, [s[-1] for s in self.sketches])
 
@@ -190,7 +192,7 @@ def similar_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
         return entries.join(own.dropDuplicates(["node"]), "node").groupBy("list", "first", "second")
 
     def promising(rows: pd.DataFrame) -> pd.DataFrame:
-        members = Members([np.frombuffer(x, np.int64) for x in rows["numbers"]], rows["n_shingles"].to_numpy(), percent)
+        members = Members([np.frombuffer(x, np.int64) for x in rows["numbers"]], rows["n_shingles"].to_numpy(), percent, FIRST_LOOK)
         return rows.loc[[members.likely(i).sum() > 1 for i in range(len(rows))], ["list", "node", "first", "second"]]
 
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
@@ -198,7 +200,7 @@ def similar_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     # Only sets that resemble another one by their sketches are sent whole.
-    sketch = F.substring("numbers", 1, 8 * SKETCH_SIZE)
+    sketch = F.substring("numbers", 1, 8 * FIRST_LOOK)
     chosen = stored(sets_of(entries, sketch).applyInPandas(promising, "list long, node long, first long, second long"), "promising")
     return sets_of(chosen, F.col("numbers")).applyInPandas(verify, "a long, b long")
 
