@@ -5,19 +5,20 @@ document's sketch. The first numbers of a sketch, very frequent ones last, are t
 keys of inverted lists. Documents that are similar enough always meet in such a list.
 Within a list, the numbers that two sketches share estimate the similarity. Pairs that
 pass are confirmed on their full sets, unless other links already connect them, so
-a group of near copies costs no pair per two members.
+a group of near copies costs no pair per two members. Only sketches are kept; the full
+sets of those few documents are made again from their texts.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from motorstar.llm.common import stored, table, text_or_empty
@@ -28,6 +29,8 @@ PERCENT = 85
 SKETCH_SIZE = 256
 #: Sketches cut at SKETCH_SIZE share this part at least, but for a chance below one in a billion.
 SHARED_PART = 0.7
+#: The chance to miss a link where a few first numbers serve as keys.
+MISSED = 1e-9
 #: How far an estimate from cut sketches may fall below the limit.
 TOLERANCE = 0.2
 #: The first look at a list takes only so many numbers of each member.
@@ -63,9 +66,13 @@ def keys_needed(size: int, percent: int = PERCENT) -> int:
     return size - math.ceil(part * size - 1e-9) + 1 if size else 0
 
 
-def shingled(docs: DataFrame, doc_id: str, text: str, size: int) -> DataFrame:
-    """Each document's id, number of shingles, a number for its whole set, and the set."""
-    source = docs.select(F.col(doc_id).alias("doc_id"), text_or_empty(text).alias("text"))
+def few_keys(percent: int = PERCENT) -> int:
+    """How many first numbers of a set practically never lack one that a similar set has among its own."""
+    return math.ceil(math.log(MISSED) / math.log(1 - percent / 100)) if percent < 100 else 1
+
+
+def shingled(source: DataFrame, size: int, most: int | None = None) -> DataFrame:
+    """Each row of (doc_id, text, text_key) with a set's size, a number for the whole set, and its least ``most`` numbers."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,21 +80,24 @@ def shingled(docs: DataFrame, doc_id: str, text: str, size: int) -> DataFrame:
                 part = batch.slice(at, 1000)
                 sets = [shingle_set(x, size) for x in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([
-                    part.column("doc_id"), pa.array(map(len, sets), pa.int64()),
+                    part.column("doc_id"), part.column("text_key"), pa.array(map(len, sets), pa.int64()),
                     pa.array((xxhash.xxh3_64_intdigest(s) >> 1 if len(s) else None for s in sets), pa.int64()),
-                    pa.array((s.tobytes() for s in sets), pa.binary())], names=["doc_id", "n_shingles", "node", "numbers"])
+                    pa.array((s[:most].tobytes() for s in sets), pa.binary())],
+                    names=["doc_id", "text_key", "n_shingles", "node", "numbers"])
 
     kind = source.schema["doc_id"].dataType.simpleString()
-    return source.mapInArrow(shingle, f"doc_id {kind}, n_shingles long, node long, numbers binary")
+    return source.mapInArrow(shingle, f"doc_id {kind}, text_key long, n_shingles long, node long, numbers binary")
 
 
-def list_keys(sets: DataFrame, percent: int, frequent: np.ndarray | None = None) -> DataFrame:
+def list_keys(sketches: DataFrame, percent: int, frequent: np.ndarray | None = None) -> DataFrame:
     """The keys of each set, as (node, key).
 
     Without ``frequent``, twice as many as needed, to find the frequent numbers
-    among them. With it, those numbers come last in the order.
+    among them. With it, those numbers come last in the order, and a set whose first
+    numbers are all rare has only these as keys.
     """
-    shared = sets.sparkSession.sparkContext.broadcast(frequent)
+    shared = sketches.sparkSession.sparkContext.broadcast(frequent)
+    few = few_keys(percent)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,20 +106,22 @@ def list_keys(sets: DataFrame, percent: int, frequent: np.ndarray | None = None)
             chosen = []
             for numbers in batch.column("numbers"):
                 numbers = np.frombuffer(numbers.as_buffer(), np.int64)
-                needed, numbers = keys_needed(len(numbers), percent), numbers[:SKETCH_SIZE]
+                needed = keys_needed(len(numbers), percent)
                 if shared.value is None:
                     chosen.append(numbers[:2 * needed])
                     continue
                 last = np.zeros(len(numbers), bool)
                 if len(shared.value):
                     last = shared.value[np.searchsorted(shared.value[:-1], numbers)] == numbers
+                if not last[:few].any():
+                    needed = min(few, needed)
                 chosen.append(numbers[np.argsort(last, kind="stable")[:needed]])
             counts = [len(c) for c in chosen]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.repeat(batch.column("node").to_numpy(zero_copy_only=False), counts), pa.int64()),
                  pa.array(np.concatenate(chosen) if chosen else [], pa.int64())], names=["node", "key"])
 
-    return sets.where("n_shingles > 0").select("node", "numbers").mapInArrow(choose, "node long, key long")
+    return sketches.where("n_shingles > 0").select("node", "numbers").mapInArrow(choose, "node long, key long")
 
 
 class Members:
@@ -156,20 +168,21 @@ def links_within(nodes: np.ndarray, sets: list[np.ndarray], percent: int = PERCE
     return links
 
 
-def marked(sets: DataFrame, needed: DataFrame) -> DataFrame:
-    """Drop most of the sets whose node is not in ``needed`` before they are shuffled.
+def marked(rows: DataFrame, needed: DataFrame, key: str) -> DataFrame:
+    """Drop most of the rows whose ``key`` is not in ``needed`` before they are shuffled.
 
-    Nodes set bits in a map of fixed size, which is small enough to broadcast at any number of nodes.
+    Keys set bits in a map of fixed size, which is small enough to broadcast at any number of keys.
     """
-    word, bit = F.col("node") % MAP_WORDS, "cast(shiftright(node, 40) % 64 as int)"
+    word, bit = F.pmod(key, F.lit(MAP_WORDS)), f"cast(shiftrightunsigned({key}, 40) % 64 as int)"
     bits = needed.groupBy(word.alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, {bit})")).alias("bits"))
-    return sets.join(F.broadcast(bits), (word == F.col("word")) & (F.expr(f"getbit(bits, {bit})") == 1), "left_semi")
+    return rows.join(F.broadcast(bits), (word == F.col("word")) & (F.expr(f"getbit(bits, {bit})") == 1), "left_semi")
 
 
-def similar_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+def similar_sets(sets: DataFrame, whole: Callable[[DataFrame], DataFrame], percent: int = PERCENT) -> DataFrame:
     """Links (a, b) that connect all distinct sets with a Jaccard similarity of ``percent`` or more.
 
-    ``sets`` needs ``node``, ``n_shingles`` and ``numbers`` and is read several times.
+    ``sets`` needs ``node``, ``n_shingles`` and the sketch as ``numbers``, and is read several times.
+    ``whole`` gives the full sets of some nodes in the same form; others among them do no harm.
     """
     counts = stored(list_keys(sets, percent).groupBy("key").count().where(F.col("count") > LEAST_FREQUENT), "key-counts")
     entries = sets.agg(F.sum(F.least("n_shingles", F.lit(SKETCH_SIZE)))).first()[0] or 0
@@ -186,10 +199,9 @@ def similar_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
         "list", "node", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")).select(
         "list", "node", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"))
 
-    def sets_of(entries: DataFrame, numbers: Column) -> DataFrame:
-        needed = entries.select("node").distinct()
-        own = marked(sets, needed).join(needed, "node", "left_semi").select("node", "n_shingles", numbers.alias("numbers"))
-        return entries.join(own.dropDuplicates(["node"]), "node").groupBy("list", "first", "second")
+    def with_sets(entries: DataFrame, needed: DataFrame, rows: DataFrame) -> GroupedData:
+        own = rows.join(needed, "node", "left_semi").select("node", "n_shingles", "numbers").dropDuplicates(["node"])
+        return entries.join(own, "node").groupBy("list", "first", "second")
 
     def promising(rows: pd.DataFrame) -> pd.DataFrame:
         members = Members([np.frombuffer(x, np.int64) for x in rows["numbers"]], rows["n_shingles"].to_numpy(), percent, FIRST_LOOK)
@@ -199,10 +211,13 @@ def similar_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
         found = links_within(rows["node"].to_numpy(), [np.frombuffer(x, np.int64) for x in rows["numbers"]], percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    # Only sets that resemble another one by their sketches are sent whole.
-    sketch = F.substring("numbers", 1, 8 * FIRST_LOOK)
-    chosen = stored(sets_of(entries, sketch).applyInPandas(promising, "list long, node long, first long, second long"), "promising")
-    return sets_of(chosen, F.col("numbers")).applyInPandas(verify, "a long, b long")
+    # Only sets that resemble another one by their sketches are made and sent whole.
+    needed = entries.select("node").distinct()
+    looks = marked(sets, needed, "node").withColumn("numbers", F.substring("numbers", 1, 8 * FIRST_LOOK))
+    chosen = stored(with_sets(entries, needed, looks).applyInPandas(
+        promising, "list long, node long, first long, second long"), "promising")
+    needed = chosen.select("node").distinct()
+    return with_sets(chosen, needed, whole(needed)).applyInPandas(verify, "a long, b long")
 
 
 def grouped(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS,
@@ -213,8 +228,16 @@ def grouped(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: i
     text counts as empty, and documents without words are alone. Rows that share an id are
     near-duplicates of whatever each of them resembles. A null id comes after all others.
     """
-    sets = stored(shingled(docs, doc_id, text, size), "shingles")
-    groups = stored(components(similar_sets(sets, percent)), "groups")
+    source = docs.select(F.col(doc_id).alias("doc_id"), text_or_empty(text).alias("text"))
+    source = source.withColumn("text_key", F.xxhash64("text"))
+    sets = stored(shingled(source, size, SKETCH_SIZE), "sketches")
+
+    def whole(nodes: DataFrame) -> DataFrame:
+        # One text is enough for each set.
+        texts = sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("text_key").alias("text_key"))
+        return shingled(marked(source, texts, "text_key"), size)
+
+    groups = stored(components(similar_sets(sets, whole, percent)), "groups")
     rows = sets.select("doc_id", "n_shingles", "node")
     least = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
     named = stored(least.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "named")
