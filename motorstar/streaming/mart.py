@@ -18,7 +18,7 @@ from motorstar.operators.modelling import lookup
 from motorstar.operators.projection import prepare
 from motorstar.presets import CLEAN_RULES, COMPLAINT_FIELDS, DIM_LOCATION, DIM_VEHICLE, PREPARE_COMPLAINTS
 from motorstar.specs import DimensionSpec
-from motorstar.streaming.common import BATCH_COLUMN, committed, run_until_caught_up, write_batch
+from motorstar.streaming.common import BATCH_COLUMN, committed, row_hashes, run_until_caught_up, write_batch
 
 GRAIN = ("make", "model", "model_year", "state", "city", "component")
 TOTALS = ("complaint_count", "total_injuries", "total_deaths")
@@ -26,12 +26,6 @@ TOTALS = ("complaint_count", "total_injuries", "total_deaths")
 SUMMARY_EVERY = 16
 
 
-def _row_hashes(df: DataFrame) -> list:
-    """Two hashes of a whole row; nulls are marked, because hashing skips them."""
-    parts = [x for c in df.columns for x in (col(c).isNull(), col(c))]
-    return [F.xxhash64(F.lit(seed), *parts).alias(f"hash{seed}") for seed in (1, 2)]
-
-
 def _register(batch: DataFrame, batch_id: int, spec: DimensionSpec, folder: str) -> None:
     """Number the natural keys that no earlier batch has seen, after the highest number given.
 
@@ -68,7 +62,7 @@ def add_complaints(batch: DataFrame, batch_id: int, mart_dir: str) -> None:
     """
     spark = batch.sparkSession
     cleaned = clean(batch.select(*COMPLAINT_FIELDS), CLEAN_RULES["complaints"])
-    fresh = cleaned.select("*", *_row_hashes(cleaned))
+    fresh = cleaned.select("*", *row_hashes(cleaned.columns))
     counted = committed(spark, f"{mart_dir}/records", before_batch=batch_id)
     if counted is not None:
         fresh = fresh.join(counted.select("hash1", "hash2"), ["hash1", "hash2"], "left_anti")

@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import types as T
 
 from motorstar.presets import COMPLAINT_FIELDS
-from motorstar.streaming import complaints, mart, stations
+from motorstar.operators.profiling import full_profile
+from motorstar.streaming import complaints, mart, profiles, stations
 
 SCHEMA = T.StructType([T.StructField("record_id", T.LongType()), T.StructField("v", T.StringType()),
                        T.StructField("landed_at", T.TimestampNTZType())])
@@ -92,3 +93,29 @@ def test_totals_and_keys_do_not_depend_on_how_files_are_batched(spark, scratch,
         ("AUDI", "M", 2020.0, None, "FRESNO", "BRAKES", 1, 0.0, 0.0), ("AUDI", "M", 2020.0, "AZ", None, "BRAKES", 1, 0.0, 0.0)], key=str)
     assert run("one-by-one", 1, (1, 2, 3, 4)) == want
     assert run("together", 64, (4, 4)) == want
+
+
+def test_a_profile_grows_by_new_files_alone(spark, scratch):
+    w = [datetime(2024, 1, d) for d in (1, 8, 15)]
+    weeks = [[(1, "a", w[0]), (1, "a", w[0]), (None, None, w[0])], [(1, "a", w[1]), (1, "a ", w[1]), (2, "", w[1])],
+             [(None, None, w[2]), (2, None, w[2]), (None, "2", w[2])]]
+    for i, rows in enumerate(weeks):
+        _land(spark, rows, f"{scratch}/staged/w{i}", 1_000 * (i + 1))
+    columns = ["record_id", "v"]
+
+    def run(name, files_per_batch, stops):
+        out = None
+        for landed in stops:
+            paths = f"{scratch}/staged/{{{','.join(f'w{i}' for i in range(landed))}}}"
+            out = profiles.update_profile(spark, paths, f"{scratch}/{name}", f"{scratch}/{name}-progress", SCHEMA, columns,
+                                          files_per_batch=files_per_batch)
+        return sorted(tuple(r) for r in out.collect())
+
+    want = [(w[0], "record_id", 3, 1, 3, 1, 1), (w[0], "v", 3, 1, 3, 1, 1),
+            (w[1], "record_id", 3, 0, 6, 1, 2), (w[1], "v", 3, 0, 6, 1, 2),
+            (w[2], "record_id", 3, 2, 9, 3, 3), (w[2], "v", 3, 2, 9, 3, 3)]
+    assert run("one-by-one", 1, (1, 3, 3)) == want
+    assert run("together", 64, (3,)) == want
+    whole = full_profile(spark.createDataFrame(sum(weeks, []), SCHEMA).select(*columns), "all").collect()
+    assert [(r.column_name, r.table_rows, r.missing, r.table_duplicates) for r in whole] == [
+        (r[1], r[4], r[5], r[6]) for r in want[-2:]]
