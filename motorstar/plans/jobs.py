@@ -163,12 +163,10 @@ def read_source(spark: SparkSession, spec: SourceSpec, landing: Landing) -> Land
         listing = landing.archives_for(spec)
         if listing is None:
             return Landed(None)
-        if spec.type == "zip_csv":
-            lines = archives.archive_records(listing, spec.inner_file, d["delimiter"], d["encoding"])
-        else:
-            lines = archives.archive_lines(listing, spec.inner_file, d["encoding"])
-        rejected = archives.rejected_archives(archives.zip_manifest(listing, spec.inner_file))
-        if listing.isEmpty():
+        quoted = d["delimiter"] if spec.type == "zip_csv" else None
+        lines, manifest = archives.unpack(listing, spec.inner_file, d["encoding"], quoted)
+        rejected = archives.rejected_archives(manifest)
+        if manifest.isEmpty():
             return Landed(None, rejected)
         return Landed(parsed_rows(lines, d["delimiter"], d["has_header"], n_fields), rejected)
     if reader == "json_records":

@@ -48,8 +48,9 @@ def landed(spark: SparkSession, name: str, rows: DataFrame, rejected: DataFrame)
 def source_zip_delimited(spark: SparkSession, folder: str) -> DataFrame:
     """Every kept line of every readable archive's data member, 20 positional text fields."""
     settings = complaint_settings(spark, folder)
-    rows = archives.parse_lines(complaint_lines(spark, folder), settings["delimiter"], COMPLAINT_FIELD_COUNT)
-    return landed(spark, "vehicle_complaints", rows, archives.rejected_archives(source_zip_manifest(spark, folder)))
+    lines, manifest = archives.unpack(inputs.complaint_archives(spark, folder), settings["inner_file"], settings["encoding"])
+    rows = archives.parse_lines(lines, settings["delimiter"], COMPLAINT_FIELD_COUNT)
+    return landed(spark, "vehicle_complaints", rows, archives.rejected_archives(manifest))
 
 
 def ingest_complaint_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,10 +61,11 @@ def ingest_complaint_archives(spark: SparkSession, folder: str) -> DataFrame:
 def land_zipped_csv(spark: SparkSession, name: str, listing: DataFrame, delimiter: str = ",",
                     encoding: str = "UTF-8") -> DataFrame:
     """Land ZIP archives (path, content) of CSV files with headers as one raw dataset, columns matched by name."""
-    rows = archives.parse_with_headers(archives.archive_records(listing, None, delimiter, encoding), delimiter)
+    records, manifest = archives.unpack(listing, None, encoding, delimiter)
+    rows = archives.parse_with_headers(records, delimiter)
     if rows is None:
         raise ValueError(f"no archive of {name} holds a header")
-    return landed(spark, name, rows, archives.rejected_archives(archives.zip_manifest(listing, None)))
+    return landed(spark, name, rows, archives.rejected_archives(manifest))
 
 
 def source_skip_bad_lines(spark: SparkSession, folder: str) -> DataFrame:

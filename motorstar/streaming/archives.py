@@ -21,9 +21,9 @@ BINARY_FILE_SCHEMA = T.StructType([
 def parse_archive_batch(batch: DataFrame, batch_id: int, rows_dir: str, rejected_dir: str,
                         inner_file: str | None, delimiter: str, encoding: str, n_fields: int) -> None:
     listing = batch.select("path", "content")
-    lines = archives.archive_lines(listing, inner_file, encoding)
+    lines, manifest = archives.unpack(listing, inner_file, encoding)
     write_batch(archives.parse_lines(lines, delimiter, n_fields), rows_dir, batch_id)
-    write_batch(archives.rejected_archives(archives.zip_manifest(listing, inner_file)), rejected_dir, batch_id)
+    write_batch(archives.rejected_archives(manifest), rejected_dir, batch_id)
 
 
 def ingest_archives(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, *,

@@ -81,6 +81,27 @@ def test_empty_and_damaged_archives_are_accounted_for(spark):
     assert got == {"empty.zip": ("ok", 1), "damaged.zip": ("bad_archive", None)}
 
 
+def test_unpacking_once_gives_the_lines_and_the_manifest(spark):
+    # Made-up archives; one is damaged far behind its first lines and shares its path with an intact one.
+    long = b"".join(b"%d\tx%d\r\n" % (i, i * 7919 % 1000) for i in range(30000))
+    whole = _zip([("data.txt", long)])
+    middle = len(whole) - 200
+    damaged = whole[:middle] + bytes([whole[middle] ^ 255]) + whole[middle + 1:]
+    items = [("a.zip", _zip([("x.pdf", b"x"), ("data.csv", b'1\t"2\n3"\n')])), ("b.zip", damaged), ("b.zip", whole),
+             ("c.zip", b"no archive"), ("d.zip", _zip([("x.pdf", b"x")])), ("e.zip", _zip([("data.txt", b"")])), ("f.zip", None)]
+    listing = _listing(spark, items)
+
+    def same(a, b):
+        assert a.columns == b.columns and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+    for delimiter in (None, "\t"):
+        lines, manifest = archives.unpack(listing, "data", "UTF-8", delimiter)
+        same(manifest, archives.zip_manifest(listing, "data"))
+        same(lines, archives.archive_lines(listing, "data", "UTF-8") if delimiter is None
+             else archives.archive_records(listing, "data", delimiter, "UTF-8"))
+        assert lines.where("path = 'b.zip'").count() == 30000
+
+
 def test_addresses_belong_to_a_source_in_any_order_of_parameters(spark):
     source = "http://a.example/api?status=E&offset="
     links = {"http://a.example/api?status=E&offset=20": True, "http://a.example/api?offset=0&limit=5&status=E": True,
