@@ -8,7 +8,9 @@ from pyspark.sql import types as T
 
 from motorstar.presets import COMPLAINT_FIELDS
 from motorstar.operators.profiling import full_profile
+from motorstar.sources import json_pages
 from motorstar.streaming import complaints, mart, profiles, stations
+from motorstar.streaming.common import committed, finished_batches
 
 SCHEMA = T.StructType([T.StructField("record_id", T.LongType()), T.StructField("v", T.StringType()),
                        T.StructField("landed_at", T.TimestampNTZType())])
@@ -55,6 +57,28 @@ def test_empty_refetch_removes_a_pages_records(spark, scratch):
     assert ids() == [2]
 
 
+def test_snapshots_spare_reading_old_pages_and_change_no_rows(spark, scratch):
+    # Made-up API pages: "a" is fetched in each batch, "b" once, and an old fetch of "a" arrives late.
+    days = [3, 4, 1, 6, 7]
+    table = f"{scratch}/stations"
+
+    def land(number, snapshot_every=2):
+        page = [json.dumps({"fuel_stations": [{"id": i}]}) for i in (days[number], 100)]
+        fetches = [("a", datetime(2024, 1, days[number]), 200, page[0])]
+        if number == 0:
+            fetches.append(("b", datetime(2024, 1, 1), 200, page[1]))
+        stations.land_page_batch(spark.createDataFrame(fetches, stations.FETCH_SCHEMA), number, table, "fuel_stations",
+                                 json_pages.STATION_RECORD_SCHEMA, snapshot_every=snapshot_every)
+        return sorted(r["id"] for r in stations.current_records(spark, table).collect())
+
+    assert [land(i) for i in range(4)] == [[3, 100], [4, 100], [4, 100], [6, 100]]
+    assert land(3) == [6, 100]  # the batch is run again after a failure
+    assert land(4) == [7, 100]
+    assert finished_batches(spark, f"{table}/snapshots/records") == [1, 3]
+    plain = [committed(spark, f"{table}/records", after_batch=3), committed(spark, f"{table}/records")]
+    assert [p.count() for p in plain] == [1, 6]
+
+
 def test_totals_and_keys_do_not_depend_on_how_files_are_batched(spark, scratch, monkeypatch):
     monkeypatch.setattr(mart, "SUMMARY_EVERY", 2)
     schema = T.StructType([T.StructField(c, T.LongType() if c.endswith("_id") else T.StringType()) for c in COMPLAINT_FIELDS])
