@@ -6,8 +6,10 @@ decimal and grouping marks is one token, and so is a run of capitalised words in
 the second reading. Windows of five tokens are joined with those of the benchmark by hash. A document holds an item if
 it has at least four fifths of the item's windows and fills the placeholders
 consistently, one value of the document for each value of the item. A window that
-stands in several places counts with the words of all of them, so that similar
-sentences elsewhere in the document do not hide an item.
+stands in several places counts with the words of all of them, so that sentences elsewhere in the document do not hide an item.
+
+An item of fewer than five tokens has no window. It is found where all its words stand
+next to each other, in either case.
 """
 
 from __future__ import annotations
@@ -88,24 +90,41 @@ def window_hashes(template: np.ndarray, exact: np.ndarray) -> np.ndarray:
     return np.where(slots <= WINDOW_WORDS - LEAST_LITERALS, hashes[0], hashes[1])
 
 
-def readings(found: list[str], known: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The window hashes without and with names, each with the places where tokens start and the last one ends."""
+def phrase_hashes(exact: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all phrases of ``width`` words, as they are."""
+    n = max(0, len(exact) - width + 1)
+    hashes = np.full(n, width, np.uint64)
+    for k in range(width):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + exact[k:k + n]
+    return (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def readings(found: list[str], known: Vocabulary, widths: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Hashes of phrases of the given short widths, and of windows without and with names.
+
+    Each comes with its width and with the places where tokens start and the last one ends.
+    """
     plain, named, exact = known.of(found)
-    yield window_hashes(plain, exact), np.arange(len(found) + 1)
+    every = np.arange(len(found) + 1)
+    for width in widths:
+        yield width, phrase_hashes(exact, width), every
+    yield WINDOW_WORDS, window_hashes(plain, exact), every
     names = named == NAME
     starts = np.flatnonzero(np.concatenate([[True], ~(names[1:] & names[:-1])])) if found else np.arange(0)
     ends = np.append(starts, len(found))
     if len(starts) < len(found):
         within = (np.arange(len(found)) - np.repeat(starts, np.diff(ends))).astype(np.uint64)
         exact = np.add.reduceat(exact * (within * np.uint64(2) + np.uint64(1)), starts)
-    yield window_hashes(named[starts], exact), ends
+    yield WINDOW_WORDS + 1, window_hashes(named[starts], exact), ends
 
 
-def windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
+def windows(texts: DataFrame, wanted: np.ndarray | None = None, widths: list[int] | None = None) -> DataFrame:
     """The distinct windows of each (source, text), each with the different words of all its places.
 
     ``wanted``, a table of fixed size by leading hash bits, leaves out windows that
-    the other side certainly lacks.
+    the other side certainly lacks. ``widths`` are the lengths of the short phrases to
+    take as well; by default a text that is too short for windows is one phrase. The
+    column ``reading`` holds this length, or 5 for windows without and 6 for windows with names.
     """
     bits = None if wanted is None else np.packbits(wanted)
 
@@ -116,12 +135,13 @@ def windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
             rows = []
             for source, text in zip(batch["source"], batch["text"], strict=True):
                 found = WORD.findall(text)
-                for reading, (hashes, bounds) in enumerate(readings(found, known)):
+                short = widths if widths is not None else [len(found)] if 0 < len(found) < WINDOW_WORDS else []
+                for reading, hashes, bounds in readings(found, known, short):
                     at = np.arange(len(hashes)) if passed is None else np.flatnonzero(
                         passed[hashes >> np.uint64(64 - FILTER_BITS)])
                     places: dict[int, dict[tuple[str, ...], None]] = {}
                     for h, i in zip(hashes[at].view(np.int64).tolist(), at.tolist(), strict=True):
-                        ends = bounds[i:i + WINDOW_WORDS + 1].tolist()
+                        ends = bounds[i:i + min(reading, WINDOW_WORDS) + 1].tolist()
                         places.setdefault(h, {})[tuple(" ".join(found[a:b]) for a, b in pairwise(ends))] = None
                     rows += [(source, reading, h, list(x), len(places)) for h, x in places.items()]
             yield pd.DataFrame(rows, columns=["source", "reading", "hash", "places", "n_windows"])
@@ -135,8 +155,7 @@ def leaks(docs: DataFrame, items: DataFrame, key: str = "key", text: str = "text
 
     ``key`` is a long without nulls that identifies a text, so that equal texts
     count once. Columns: ``key``, the item's id, ``containment`` and ``consistency``.
-    Items under five words cannot be told from chance and are not searched; null
-    texts count as empty. Several texts under one item id are searched one by one
+    Items without a word are not searched; null texts count as empty. Several texts under one item id are searched one by one
     and reported together.
     """
     items = stored(items.select(F.col(item).alias("item"), F.col(item_text).alias("text")).where("text is not null")
@@ -146,7 +165,8 @@ def leaks(docs: DataFrame, items: DataFrame, key: str = "key", text: str = "text
     wanted = np.zeros(1 << FILTER_BITS, bool)
     wanted[leading["bit"].to_numpy(np.int64)] = True
 
-    found = windows(docs.select(F.col(key).alias("source"), text_or_empty(text).alias("text")), wanted)
+    widths = sorted(r.reading for r in benchmark.where(F.col("reading") < WINDOW_WORDS).select("reading").distinct().collect())
+    found = windows(docs.select(F.col(key).alias("source"), text_or_empty(text).alias("text")), wanted, widths)
     pairs = (found.select(F.col("source").alias("key"), "reading", "hash", F.col("places").alias("fillings"))
              .join(benchmark, ["reading", "hash"])
              .groupBy("key", "source", "reading", "hash")

@@ -22,9 +22,9 @@ def test_planted_items_are_found_and_clean_texts_left_alone(spark):
     }
     docs = spark.createDataFrame([(k, t, "", "") for k, t in rows.items()] * 2, DOCS)
     found = {(r.key, r.item_id) for r in decontamination.leaks(docs, items).collect()}
-    assert found == {(1, 1), (2, 1), (3, 1), (3, 2)}
+    assert found == {(1, 1), (2, 1), (3, 1), (3, 2), (7, 3)}
     left = decontamination.without_leaks(docs, items)
-    assert left.columns == docs.columns and sorted(r.key for r in left.collect()) == sorted([4, 5, 6, 7, 8, 9, 10] * 2)
+    assert left.columns == docs.columns and sorted(r.key for r in left.collect()) == sorted([4, 5, 6, 8, 9, 10] * 2)
     assert decontamination.without_leaks(docs, items.limit(0)).count() == 20
     assert decontamination.leaks(docs.limit(0), items).count() == 0
 
@@ -57,3 +57,32 @@ def test_a_number_or_a_name_may_change_its_length(spark):
     docs = spark.createDataFrame([(k, t, "", "") for k, t in enumerate(texts, 1)], DOCS)
     found = {(r.key, r.item_id): (r.containment, r.consistency) for r in decontamination.leaks(docs, items).collect()}
     assert found == {(1, 1): (1.0, 1.0), (2, 2): (1.0, 1.0)}
+
+
+def test_short_items_are_found_as_whole_phrases(spark):
+    items = spark.createDataFrame([(1, "Capital of France? Paris"), (2, "Paris 7"), (3, "?!")], "item_id long, text string")
+    texts = ["We asked: capital of France? PARIS, they said.", "The capital of France is Paris.", "paris 7", "Paris 8", "?!",
+             "", None, "Capital of Spain? Paris", "7 Paris"]
+    docs = spark.createDataFrame([(k, t, "", "") for k, t in enumerate(texts)], DOCS)
+    assert sorted((r.key, r.item_id) for r in decontamination.leaks(docs, items).collect()) == [(0, 1), (2, 2)]
+
+
+def test_exact_items_equal_a_plain_search(spark):
+    rng = random.Random(5)
+    words = ["the", "red", "boat", "left", "at", "noon", "and", "came", "back", "late"]
+    sentence = lambda n: [rng.choice(words) for _ in range(n)]
+    items = {i: sentence(rng.choice([2, 3, 4, 5, 6, 9, 15])) for i in range(40)}
+    texts = {k: sentence(rng.randrange(60)) for k in range(60)}
+    for k in range(0, 60, 3):
+        texts[k] += items[rng.randrange(40)] + sentence(5)
+
+    def holds(text, item):
+        if len(item) < 5:
+            return any(text[i:i + len(item)] == item for i in range(len(text)))
+        parts = lambda x: {tuple(x[i:i + 5]) for i in range(len(x) - 4)}
+        return len(parts(item) & parts(text)) >= 0.8 * len(parts(item))
+
+    docs = spark.createDataFrame([(k, " ".join(t), "", "") for k, t in texts.items()], DOCS)
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")
+    found = {(r.key, r.item_id) for r in decontamination.leaks(docs, benchmark).collect()}
+    assert found == {(k, i) for k, t in texts.items() for i, x in items.items() if holds(t, x)} and len(found) > 20
