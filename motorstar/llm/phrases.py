@@ -1,11 +1,11 @@
 """Phrases whose words occur together far more often than their parts do, per language.
 
-Longer phrases are found level by level. A phrase can only be frequent if it is frequent
-without its last and without its first word, so only such extensions are collected, and those
-seen often enough in all languages together become the candidates of the next level. They are
-laid out in double-array tries of bounded size. A trie is broadcast, and the states of all
-places in a text move through it together, one step for each half of a word's code. Each task
-counts the accepting states, and the counts are summed per language.
+Longer phrases are found level by level, with one pass over the texts each. A phrase can only be
+frequent if it is frequent without its last and without its first word, so only such phrases are
+counted. Few known phrases are laid out in a double-array trie: the states of all places in a text
+move through it together, one step for each half of a word's code. More of them go into a bitmap of
+fixed size. It may take a rare phrase for a known one, which the exact counts then sort out.
+A word's hash depends on the language, so that each language has phrases of its own.
 """
 
 from __future__ import annotations
@@ -28,8 +28,10 @@ MOST_WORDS = 4
 ABSORBED_PERCENT = 80
 SCALE = 2_000_000
 TOP_PHRASES = 2000
-#: More candidates than this are split into several tries, each with its own pass over the texts.
-TRIE_PHRASES = 1_000_000
+#: More known phrases than this go into a bitmap, because a trie takes long to build and to copy.
+TRIE_PHRASES = 100_000
+#: The bitmap has two to this power of bits, 16 MB.
+FILTER_BITS = 27
 CHUNK_CHARS = 2_000_000
 NO_LANGUAGE = "und"
 
@@ -38,39 +40,39 @@ BREAK = b"."
 TO_BREAKS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz.........")
 
 
-def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], np.ndarray, list[bytes], np.ndarray]]:
-    """Texts in parts of bounded size: languages, where each one's words start, distinct words and the words' numbers.
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
+    """Texts of one language in parts of bounded size: the language, distinct words and the words' numbers in a row.
 
-    Number 0 is a break, with which every part begins. Texts are ordered by language, and a single very long text is a part of its own.
+    Number 0 is a break, with which every part begins. A single very long text is a part of its own.
     """
     for batch in batches:
+        if not batch.num_rows:
+            continue
         batch = batch.sort_by("lang")
-        ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy().astype(np.int64)) // CHUNK_CHARS
-        for part in np.unique(ends):
-            rows = batch.slice(*(lambda at: (at[0], len(at)))(np.flatnonzero(ends == part)))
-            langs = rows.column("lang").to_pylist()
+        sizes = np.cumsum(pc.binary_length(batch.column("text")).to_numpy().astype(np.int64)) // CHUNK_CHARS
+        langs = batch.column("lang").dictionary_encode().indices.to_numpy()
+        starts = np.flatnonzero(np.append(True, (np.diff(sizes) != 0) | (np.diff(langs) != 0)))
+        for start, end in zip(starts, np.append(starts[1:], batch.num_rows), strict=True):
+            rows = batch.slice(start, end - start)
             texts = [x.encode("utf-8", "surrogatepass").translate(TO_BREAKS) + BREAK for x in rows.column("text").to_pylist()]
-            flow, words, sizes = numbered_words([BREAK, *texts], BREAK)
-            first = [i for i, lang in enumerate(langs) if not i or langs[i - 1] != lang]
-            yield [langs[i] for i in first], np.cumsum(sizes)[first], words, flow
+            flow, words, _ = numbered_words([BREAK, *texts], BREAK)
+            yield rows.column("lang")[0].as_py(), words, flow
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
+def word_hashes(lang: str, words: list[bytes]) -> np.ndarray:
+    seed = xxhash.xxh3_64_intdigest(lang.encode("utf-8", "surrogatepass"))
+    return np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in words), np.uint64, len(words)).view(np.int64)
 
 
 def word_counts(source: DataFrame) -> DataFrame:
     """How often each language has each word, as (lang, word, hash, n)."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for langs, starts, words, flow in chunks(batches):
-            text, hashes = np.array([w.decode("utf-8", "surrogatepass") for w in words], object), word_hashes(words)
-            for lang, part in zip(langs, np.split(flow, starts[1:]), strict=True):
-                counts = np.bincount(part, minlength=len(words))
-                counts[0] = 0
-                seen = np.flatnonzero(counts)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen), pa.string()), pa.array(text[seen], pa.string()),
-                                                  pa.array(hashes[seen]), pa.array(counts[seen])], names=["lang", "word", "hash", "n"])
+        for lang, words, flow in chunks(batches):
+            counts = np.bincount(flow, minlength=len(words))[1:]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(counts), pa.string()), pa.array([w.decode("utf-8", "surrogatepass") for w in words[1:]], pa.string()),
+                 pa.array(word_hashes(lang, words)[1:]), pa.array(counts, pa.int64())], names=["lang", "word", "hash", "n"])
 
     return (source.mapInArrow(tally, "lang string, word string, hash long, n long")
             .groupBy("lang", "word", "hash").agg(F.sum("n").alias("n")))
@@ -135,64 +137,86 @@ class DoubleArray:
         return self.phrase[state]
 
 
-def counted(source: DataFrame, candidates: DataFrame, words: int, extend: bool) -> DataFrame:
-    """Occurrences of the candidates per language, and of their extensions by a word over all languages.
+    def known(self, hashes: np.ndarray, flow: np.ndarray) -> np.ndarray:
+        """For each place in a text of numbered words, whether a phrase starts there."""
+        codes = self.codes(hashes)
+        codes[0] = -1
+        return self.accepted(codes[flow]) >= 0
 
-    Returns (lang, words, n). Extensions have no language and one word more.
-    """
-    tries = math.ceil(candidates.count() / TRIE_PHRASES)
-    results = []
-    for own in range(tries):
-        phrases = candidates.where(F.pmod(F.get("words", F.lit(0)), F.lit(tries)) == own).select(
-            *[F.get("words", F.lit(i)).alias(f"w{i}") for i in range(words)]).toPandas().to_numpy(np.int64)
-        if not len(phrases):
-            continue
-        shared = source.sparkSession.sparkContext.broadcast(DoubleArray(phrases))
-
-        def tally(batches: Iterator[pa.RecordBatch], shared=shared, own=own) -> Iterator[pa.RecordBatch]:
-            trie = shared.value
-            for langs, starts, local, flow in chunks(batches):
-                hashes = word_hashes(local)
-                codes = trie.codes(hashes)
-                codes[0] = -1
-                found = trie.accepted(codes[flow])
-                rows = []
-                for lang, part in zip(langs, np.split(found, starts[1:]), strict=True):
-                    counts = np.bincount(part[part >= 0], minlength=len(trie.phrases))
-                    seen = np.flatnonzero(counts)
-                    rows.append((lang, trie.phrases[seen], counts[seen]))
-                if extend:
-                    # Phrases of another trie may follow, too.
-                    follows = (found[1:] >= 0) | (np.mod(hashes, tries) != own)[flow[1:]]
-                    at = np.flatnonzero((found[:-1] >= 0) & follows)
-                    at = at[at + words < len(flow)]
-                    at = at[flow[at + words] > 0]
-                    keys, counts = np.unique(found[at] * len(local) + flow[at + words], return_counts=True)
-                    rows.append((None, np.column_stack([trie.phrases[keys // len(local)], hashes[keys % len(local)]]), counts))
-                for lang, phrase, counts in rows:
-                    sizes = np.arange(len(phrase) + 1) * phrase.shape[1]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(phrase), pa.string()), pa.ListArray.from_arrays(sizes.astype(np.int32), phrase.ravel()),
-                         pa.array(counts, pa.int64())], names=["lang", "words", "n"])
-
-        results.append(source.mapInArrow(tally, "lang string, words array<long>, n long"))
-    if not results:
-        return source.sparkSession.createDataFrame([], "lang string, words array<long>, n long")
-    union = results[0]
-    for more in results[1:]:
-        union = union.unionAll(more)
-    return union.groupBy("lang", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
+
+def phrase_keys(words: list[np.ndarray]) -> np.ndarray:
+    """A hash for each phrase, from the hashes of the phrases' first words, second words and so on."""
+    keys = np.zeros(len(words[0]), np.uint64)
+    for word in words:
+        keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + word.view(np.uint64)
+    return keys
+
+
+def _bits(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the bitmap holds each key: the cell of 64 bits, and the bit in it."""
+    slots = keys >> np.uint64(64 - FILTER_BITS)
+    return (slots >> np.uint64(6)).view(np.int64), slots & np.uint64(63)
+
+
+class PhraseBitmap:
+    """Phrases of ``size`` words as bits of a fixed number of cells; a few others seem to be among them."""
+
+    def __init__(self, phrases: DataFrame, size: int):
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                cell, bit = _bits(phrase_keys([c.to_numpy() for c in batch.columns]))
+                yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array((np.uint64(1) << bit).view(np.int64))], names=["cell", "bits"])
+
+        filled = phrases.mapInArrow(place, "cell long, bits long").groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+        self.size = size
+        self.cells = np.zeros(1 << FILTER_BITS - 6, np.uint64)
+        self.cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
+
+    def known(self, hashes: np.ndarray, flow: np.ndarray) -> np.ndarray:
+        """For each place in a text of numbered words, whether a phrase seems to start there."""
+        found = np.zeros(len(flow), bool)
+        places = max(len(flow) - self.size + 1, 0)
+        text = hashes[flow]
+        cell, bit = _bits(phrase_keys([text[i:i + places] for i in range(self.size)]))
+        found[:places] = (self.cells[cell] >> bit) & np.uint64(1)
+        for i in range(self.size):
+            found[:places] &= flow[i:i + places] > 0
+        return found
+
+
+def extended(source: DataFrame, phrases: DataFrame, size: int) -> DataFrame:
+    """The frequent phrases that have one word more than the given ones, all of ``size`` words, as (w0, w1, ..., n)."""
+    phrases = phrases.drop("n")
+    if phrases.count() > TRIE_PHRASES:
+        known = PhraseBitmap(phrases, size)
+    else:
+        known = DoubleArray(np.column_stack([c.to_numpy() for c in phrases.toArrow().columns]))
+    shared = source.sparkSession.sparkContext.broadcast(known)
+    names = [f"w{i}" for i in range(size + 1)]
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words, flow in chunks(batches):
+            hashes = word_hashes(lang, words)
+            found = shared.value.known(hashes, flow)
+            at = np.flatnonzero(found[:-1] & found[1:])
+            text = hashes[flow]
+            _, first, counts = np.unique(phrase_keys([text[at + i] for i in range(size + 1)]), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([*[pa.array(text[at[first] + i]) for i in range(size + 1)], pa.array(counts, pa.int64())],
+                                             names=[*names, "n"])
+
+    return (source.mapInArrow(tally, ", ".join(f"{name} long" for name in [*names, "n"]))
+            .groupBy(names).agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT))
 
 
 def frequent_phrases(source: DataFrame, words: DataFrame, most_words: int = MOST_WORDS) -> DataFrame:
-    """All phrases of up to ``most_words`` words that a language has often enough, as (lang, words, n)."""
-    phrases = words.where(F.col("n") >= LEAST_COUNT).select("lang", F.array("hash").alias("words"), "n")
-    candidates = words.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT).select(F.array("hash").alias("words"))
-    for size in range(1, most_words + 1):
-        level = stored(counted(source, candidates, size, size < most_words), "phrases")
-        if size > 1:
-            phrases = phrases.unionAll(level.where("lang is not null"))
-        candidates = level.where("lang is null").select("words")
+    """All phrases of up to ``most_words`` words that a language has often enough, as (words, n)."""
+    level = words.where(F.col("n") >= LEAST_COUNT).select(F.col("hash").alias("w0"), "n")
+    phrases = level.select(F.array("w0").alias("words"), "n")
+    for size in range(1, most_words):
+        if level.isEmpty():
+            break
+        level = stored(extended(source, level, size), "phrases")
+        phrases = phrases.unionAll(level.select(F.array(*level.columns[:-1]).alias("words"), "n"))
     return phrases
 
 
@@ -218,19 +242,19 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", top: i
 
     pieces = F.expr("flatten(transform(sequence(2, size(words) - 1), k -> "
                     "transform(sequence(1, size(words) - k + 1), i -> slice(words, i, k))))")
-    holders = (longer.where(size > 2).select("lang", F.col("n").alias("whole"), F.explode(pieces).alias("words"))
-               .groupBy("lang", "words").agg(F.max("whole").alias("whole")))
-    free = (longer.join(holders, ["lang", "words"], "left")
+    holders = (longer.where(size > 2).select(F.col("n").alias("whole"), F.explode(pieces).alias("words"))
+               .groupBy("words").agg(F.max("whole").alias("whole")))
+    free = (longer.join(holders, "words", "left")
             .where(F.col("whole").isNull() | (_exact(F.col("whole")) * 100 < _exact(F.col("n")) * ABSORBED_PERCENT)))
 
-    cuts = free.select("lang", "words", F.col("n").alias("a"), F.explode(F.sequence(F.lit(1), size - 1)).alias("k")).withColumns({
+    cuts = free.select("words", F.col("n").alias("a"), F.explode(F.sequence(F.lit(1), size - 1)).alias("k")).withColumns({
         "left": F.slice("words", 1, F.col("k")), "right": F.slice("words", F.col("k") + 1, F.size("words"))})
-    part = lambda side, name: phrases.select("lang", F.col("words").alias(side), F.col("n").alias(name))
+    part = lambda side, name: phrases.select(F.col("words").alias(side), F.col("n").alias(name))
     ratio = F.expr(f"cast(a as decimal(28,0)) * {SCALE} div (cast(l as decimal(28,0)) + r)")
-    weakest = (cuts.join(part("left", "l"), ["lang", "left"]).join(part("right", "r"), ["lang", "right"])
-               .groupBy("lang", "words", "a").agg(F.min(F.struct(ratio.alias("score"), "k", "l", "r")).alias("cut")))
+    weakest = (cuts.join(part("left", "l"), "left").join(part("right", "r"), "right")
+               .groupBy("words", "a").agg(F.min(F.struct(ratio.alias("score"), "k", "l", "r")).alias("cut")))
 
-    names = words.where("n >= " + str(LEAST_COUNT)).select("hash", "word").distinct()
+    names = words.where("n >= " + str(LEAST_COUNT)).select("hash", "lang", "word")
     spelled = (weakest.select("*", F.posexplode("words").alias("at", "hash")).join(names, "hash")
                .groupBy("lang", "words", "a", "cut").agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("spelled"))
                .withColumn("phrase", F.array_join("spelled.word", " ")))

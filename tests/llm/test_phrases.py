@@ -61,3 +61,17 @@ def test_a_trie_knows_its_phrases_and_no_others():
 def test_tables_without_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
     assert phrases.collocations(spark.createDataFrame([(1, "too rare", "en", "", "")], SCHEMA)).count() == 0
+
+
+def test_each_level_reads_the_texts_once(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "TRIE_PHRASES", 2)
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = spark.createDataFrame([(i, "a b c d e f g", "en", "", "") for i in range(40)], SCHEMA).mapInArrow(noted, SCHEMA)
+    assert phrases.collocations(docs).count() == 4
+    assert read.value == 40 * phrases.MOST_WORDS
