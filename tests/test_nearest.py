@@ -29,3 +29,13 @@ def test_matches_all_pairs(spark):
         want = min(others, default=(None, None))
         assert got[p[0]]["nearest_id"] == want[1]
         assert got[p[0]]["distance_km"] == (None if want[0] is None else pytest.approx(want[0], abs=1e-6))
+
+
+def test_no_points_are_broadcast(spark):
+    points = [(i, "A", i / 7, i / 3) for i in range(50)] + [(50, "A", 0.0, 0.0)]
+    df = spark.createDataFrame(points, "id long, fuel string, latitude double, longitude double")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # any broadcast fails
+    try:
+        assert nearest_points(df, "fuel").where("nearest_id is not null").count() == 51
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
